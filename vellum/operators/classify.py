@@ -101,7 +101,7 @@ class Settings:
     """One candidate configuration of the text classifier."""
 
     name: str = "default"
-    num_features: int = 1 << 18
+    num_features: int = 1 << 16
     reg_param: float = 0.001
     elastic_net: float = 0.0
     max_iter: int = 60

@@ -106,9 +106,10 @@ def reduce_tokens(
     """
     lowered = tokens.withColumn("_lower", F.lower(F.col("token")))
     if method == "lemma":
-        lookup = broadcast_if_small(lemma_lookup(lexicon, exceptions, pos), broadcast_rows)
-        joined = lowered.join(lookup, lowered["_lower"] == lookup["form"], "left")
-        return joined.withColumn(out_col, F.coalesce("lemma", "_lower")).drop("form", "lemma", "_lower")
+        lookup = lemma_lookup(lexicon, exceptions, pos).select(F.col("form").alias("_form"), F.col("lemma").alias("_lemma"))
+        lookup = broadcast_if_small(lookup, broadcast_rows)
+        joined = lowered.join(lookup, lowered["_lower"] == lookup["_form"], "left")
+        return joined.withColumn(out_col, F.coalesce("_lemma", "_lower")).drop("_form", "_lemma", "_lower")
     vocab = lowered.select(F.col("_lower").alias("token")).distinct()
     stems = stem_table(vocab, method).withColumnRenamed("token", "_lower")
     joined = lowered.join(broadcast_if_small(stems, broadcast_rows), "_lower", "left")

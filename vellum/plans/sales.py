@@ -186,3 +186,19 @@ def orphan_rows_query(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_report_query(spark: SparkSession, base: str) -> DataFrame:
     return quality.quality_report(curated(spark, base), _raw(spark, base)[1])
+
+
+# Derived columns of the curated rows, as SQL expression strings.
+CURATED_SQL_COLUMNS = {
+    "is_bulk": "quantity >= 20",
+    "amount_cents": "TRY_CAST(ROUND(total_amount * 100) AS BIGINT)",
+    "order_month": "date_trunc('MONTH', order_ts)",
+}
+
+
+def sql_columns_query(spark: SparkSession, base: str) -> DataFrame:
+    """Curated rows with columns derived from SQL expression strings."""
+    from vellum.functions.udf import sql_columns
+
+    rows = curated(spark, base).select("order_id", "product_id", "quantity", "total_amount", "order_ts")
+    return sql_columns(rows, CURATED_SQL_COLUMNS)

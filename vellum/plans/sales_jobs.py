@@ -170,15 +170,18 @@ def scan_jdbc_by_range(
     column: str,
     num_partitions: int,
     options: dict[str, str] | None = None,
+    quote: str = '"',
 ) -> DataFrame:
     """Read ``table`` in ``num_partitions`` parallel slices over numeric ``column``.
 
     The bounds come from one ``min``/``max`` query pushed to the database, so
     slices are even for evenly spread keys and every row is read exactly once.
+    ``quote`` is the database's identifier quote (``"`` for standard SQL).
     """
-    bounds_sql = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b"
-    row = read_jdbc(spark, url, bounds_sql, options=options).first()
-    lo, hi = (row["LO"], row["HI"]) if "LO" in row.asDict() else (row["lo"], row["hi"])
+    q = f"{quote}{column}{quote}"
+    bounds_sql = f"(SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {table}) b"
+    row = read_jdbc(spark, url, bounds_sql, options=options).first().asDict()
+    lo, hi = (row.get("LO"), row.get("HI")) if "LO" in row else (row.get("lo"), row.get("hi"))
     if lo is None:
         return read_jdbc(spark, url, table, options=options)
     return read_jdbc(spark, url, table, column, int(lo), int(hi) + 1, num_partitions, options)
@@ -250,9 +253,17 @@ class IncrementalPurchaseLoad:
 
     def merge(self, landed: DataFrame, products: DataFrame) -> None:
         """Upsert ``landed`` raw purchase rows into the stored tables."""
+        self.merge_returning_buckets(landed, products)
+
+    def merge_returning_buckets(self, landed: DataFrame, products: DataFrame) -> list[int]:
+        """Upsert ``landed`` rows; returns the buckets that were rewritten."""
         spark = self.spark
         new = cleaning.standardize_purchases(landed).withColumn("bucket", _bucket(buckets=self.buckets))
-        touched = new.select("bucket").distinct()
+        new = new.checkpoint(eager=True)
+        touched_ids = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        if not touched_ids:
+            return []
+        touched = spark.createDataFrame([(b,) for b in touched_ids], "bucket int")
         current_schema = T.StructType(
             list(T.StructType([f for f in CURATED_SCHEMA.fields if f.name in cleaning.CLEAN_PURCHASE_COLUMNS]).fields)
             + [T.StructField("bucket", T.IntegerType())]
@@ -274,6 +285,7 @@ class IncrementalPurchaseLoad:
             curated.write.mode("overwrite").partitionBy("bucket").parquet(self.curated_path)
         finally:
             spark.conf.set(writer_conf, previous)
+        return touched_ids
 
     def run(self, purchases: DataFrame, products: DataFrame, until=None) -> None:
         """Process rows landed since the mark (and, if given, before ``until``)."""
@@ -290,8 +302,13 @@ class IncrementalPurchaseLoad:
         self.merge(landed, products)
         self._write_mark(top)
 
-    def curated(self) -> DataFrame:
-        stored = self._stored(self.curated_path, T.StructType(CURATED_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())]))
+    def curated_with_bucket(self) -> DataFrame:
+        schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+        stored = self._stored(self.curated_path, schema)
         if stored is None:
-            return self.spark.createDataFrame([], CURATED_SCHEMA)
-        return stored.select(*CURATED_COLUMNS)
+            return self.spark.createDataFrame([], schema)
+        return stored
+
+    def curated(self) -> DataFrame:
+        """The curated table: one current version of every order, enriched."""
+        return self.curated_with_bucket().select(*CURATED_COLUMNS)

@@ -279,3 +279,19 @@ SELECT 'unmatched_product', count(*) FILTER (
   WHERE product_name IS NULL AND product_id NOT IN (SELECT product_id FROM products)) FROM enriched
 """
 )
+
+# The curated table as read back from its country/category directories:
+# an empty or null partition value reads back as null.
+CURATED_READ_BACK_SQL = (
+    _CURATED_CTES
+    + "SELECT product_id, order_id, user_id, quantity, price, order_timestamp, NULLIF(country, '') AS country, "
+    "ingested_at, order_ts, product_name, NULLIF(category, '') AS category, launch_date, total_amount, price_bucket "
+    "FROM enriched"
+)
+
+SQL_COLUMNS_SQL = (
+    _CURATED_CTES
+    + "SELECT order_id, product_id, quantity, total_amount, order_ts, quantity >= 20 AS is_bulk, "
+    "TRY_CAST(ROUND(total_amount * 100) AS BIGINT) AS amount_cents, date_trunc('month', order_ts) AS order_month "
+    "FROM enriched"
+)

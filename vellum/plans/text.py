@@ -107,3 +107,24 @@ def normalize_sentences_query(spark: SparkSession, base: str, method: str = "por
     )
     reduced = reduced.select("passage_id", "sent_idx", "tok_idx", F.col("form").alias("token"))
     return text.rejoin_tokens(sentence_split_query(spark, base), reduced)
+
+
+def review_text_stats(batch):
+    """Characters and white-space separated words of each review text (pandas batch)."""
+    import pandas as pd
+
+    texts = batch["text"]
+    return pd.DataFrame(
+        {
+            "n_chars": texts.str.len().astype("Int64"),
+            "n_words": texts.str.split().str.len().astype("Int64"),
+        }
+    )
+
+
+def map_batches_query(spark: SparkSession, base: str) -> DataFrame:
+    """Review text statistics computed by a pandas function over Arrow batches."""
+    from vellum.functions.udf import map_batches
+
+    docs = reviews(spark, base).select("review_id", "text")
+    return map_batches(docs, review_text_stats, "n_chars long, n_words long", ["text"]).drop("text")
