@@ -18,20 +18,21 @@ def sample(spark, n=3000):
     return spark.createDataFrame(rows, "g string, id string, v double").repartition(7)
 
 
-ORDER = [F.desc_nulls_last("v"), F.asc("id")]
+def order():
+    return [F.desc_nulls_last("v"), F.asc("id")]
 
 
 def test_rank_matches_window(spark):
     df = sample(spark)
-    got = {(r.g, r.id): r.rank for r in rank_within_groups(df, "g", ORDER).collect()}
-    w = Window.partitionBy("g").orderBy(*ORDER)
+    got = {(r.g, r.id): r.rank for r in rank_within_groups(df, "g", order()).collect()}
+    w = Window.partitionBy("g").orderBy(*order())
     want = {(r.g, r.id): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
 
 
 def test_running_sum_matches_brute_force(spark):
     df = sample(spark)
-    out = running_sum_within_groups(df, "g", ORDER, "v").collect()
+    out = running_sum_within_groups(df, "g", order(), "v").collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r.g, []).append(r)
@@ -55,7 +56,7 @@ def test_running_sum_matches_brute_force(spark):
 
 def test_top_k_and_global_index(spark):
     df = sample(spark)
-    top = top_k_per_group(df, "g", ORDER, 3).collect()
+    top = top_k_per_group(df, "g", order(), 3).collect()
     assert len(top) == 3 * df.select("g").distinct().count()
     idx = sorted(r["index"] for r in global_index(df, [F.col("id")]).collect())
     assert idx == list(range(df.count()))

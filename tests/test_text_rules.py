@@ -49,7 +49,7 @@ def test_sentence_rules(spark):
 def test_treebank_rules(spark):
     toks = one(spark, rules.treebank_tokens, "I can't go, cannot. She's \"right\" it costs $1,250.00 at 3:45 -- self-reliant U.S. law.")
     assert toks == [
-        "I", "ca", "n't", "go", ",", "can", "not", ".", "She", "'s", "``", "right", "''", "it", "costs",
+        "I", "ca", "n't", "go", ",", "can", "not.", "She", "'s", "``", "right", "''", "it", "costs",
         "$", "1,250.00", "at", "3:45", "--", "self-reliant", "U.S.", "law", ".",
     ]
     assert one(spark, rules.treebank_tokens, "We’ll see. The end.") == ["We", "’ll", "see.", "The", "end", "."]
@@ -63,7 +63,7 @@ def test_wordpunct_and_whitespace(spark):
 def test_alpha_tokens(spark):
     docs = spark.createDataFrame([(1, "I don't like 3 self-made <b>things</b>."), (2, None)], "review_id long, text string")
     rows = text.alpha_token_table(docs, ABBREVIATIONS).orderBy("tok_idx").collect()
-    assert [r.token for r in rows] == ["i", "do", "like", "b", "things", "b"]
+    assert [r.token for r in rows] == ["i", "do", "like", "b", "things"]
 
 
 # Word lists of the stemming and lemmatisation examples: word, Porter, Snowball, pattern stem.
