@@ -105,3 +105,16 @@ def whitespace_tokens(s: Column) -> Column:
 def only_letters(tokens: Column) -> Column:
     """Keep the tokens made of one or more Unicode letters and nothing else."""
     return F.filter(tokens, lambda t: t.rlike(r"^\p{L}+\z"))
+
+
+def indexed(arr: Column, index_name: str, value_name: str) -> Column:
+    """``inline`` generator of ``(index, value)`` structs for the elements of ``arr``.
+
+    Equivalent to ``posexplode(arr)`` (0-based index, no rows for an empty or
+    null array).  ``posexplode`` over an array built by lambda functions makes
+    the generated code rebuild the array for each element it reads; zipping
+    with an index sequence first builds it once.
+    """
+    n = F.size(arr)
+    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    return F.inline(F.arrays_zip(idx.alias(index_name), arr.alias(value_name)))

@@ -50,18 +50,18 @@ def with_sentence_tokens(docs: DataFrame, abbreviations, text_col: str = "text",
 def sentence_table(docs: DataFrame, abbreviations, id_col: str = "passage_id", text_col: str = "text") -> DataFrame:
     """``(id, sent_idx, sentence)`` rows in text order; blank documents give none."""
     s = with_sentences(docs.select(id_col, text_col), abbreviations, text_col)
-    return s.select(id_col, F.posexplode("sentences").alias("sent_idx", "sentence"))
+    return s.select(id_col, rules.indexed(F.col("sentences"), "sent_idx", "sentence"))
 
 
 def word_token_table(docs: DataFrame, abbreviations, id_col: str = "passage_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """``(id, sent_idx, tok_idx, token)`` rows: Treebank tokens of each sentence."""
     t = with_sentence_tokens(docs.select(id_col, text_col, *keep), abbreviations, text_col)
-    per_sentence = t.select(id_col, *keep, F.posexplode("sentence_tokens").alias("sent_idx", "_toks"))
-    return per_sentence.select(id_col, *keep, "sent_idx", F.posexplode("_toks").alias("tok_idx", "token"))
+    per_sentence = t.select(id_col, *keep, rules.indexed(F.col("sentence_tokens"), "sent_idx", "_toks"))
+    return per_sentence.select(id_col, *keep, "sent_idx", rules.indexed(F.col("_toks"), "tok_idx", "token"))
 
 
 def _explode_tokens(docs: DataFrame, id_col: str, tokens: Column) -> DataFrame:
-    return docs.select(id_col, F.posexplode(tokens).alias("tok_idx", "token"))
+    return docs.select(id_col, rules.indexed(tokens, "tok_idx", "token"))
 
 
 def treebank_token_table(docs: DataFrame, id_col: str = "passage_id", text_col: str = "text") -> DataFrame:

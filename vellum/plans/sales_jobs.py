@@ -189,7 +189,7 @@ def scan_jdbc_by_range(
 
 # ---- incremental load ------------------------------------------------------
 
-BUCKETS = 16
+BUCKETS = 64
 
 
 def _bucket(col: str = "order_id", buckets: int = BUCKETS):
@@ -263,7 +263,6 @@ class IncrementalPurchaseLoad:
         touched_ids = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         if not touched_ids:
             return []
-        touched = spark.createDataFrame([(b,) for b in touched_ids], "bucket int")
         current_schema = T.StructType(
             list(T.StructType([f for f in CURATED_SCHEMA.fields if f.name in cleaning.CLEAN_PURCHASE_COLUMNS]).fields)
             + [T.StructField("bucket", T.IntegerType())]
@@ -271,7 +270,7 @@ class IncrementalPurchaseLoad:
         stored = self._stored(self.current_path, current_schema)
         rows = new.select(*cleaning.CLEAN_PURCHASE_COLUMNS, "bucket")
         if stored is not None:
-            old = stored.join(F.broadcast(touched), "bucket", "left_semi")
+            old = stored.where(F.col("bucket").isin(*touched_ids))
             rows = rows.unionByName(old.select(*cleaning.CLEAN_PURCHASE_COLUMNS, "bucket"))
         merged = cleaning.keep_one_per_key(rows, "order_id", cleaning.survivor_order())
         merged = merged.checkpoint(eager=True)
