@@ -1,8 +1,10 @@
 """Review classification on Spark: splits, sampling, cleaning, training, scoring, metrics.
 
-Training is MLlib (feature hashing, IDF, multinomial logistic regression),
-so the corpus never leaves the executors; only model coefficients and
-metrics reach the driver.
+Training is MLlib (feature hashing and multinomial logistic regression with
+an L1 penalty, optionally IDF weighting), so the corpus never leaves the
+executors; only model coefficients and metrics reach the driver.  The L1
+penalty matters: reviews mix a few sentiment words with many rare words, and
+a sparse model ignores the rare ones instead of fitting noise to them.
 """
 
 from __future__ import annotations
@@ -100,27 +102,29 @@ def clean_text(
 class Settings:
     """One candidate configuration of the text classifier."""
 
-    name: str = "default"
+    name: str = "l1_0.02"
     num_features: int = 1 << 16
-    reg_param: float = 0.001
-    elastic_net: float = 0.0
+    reg_param: float = 0.02
+    elastic_net: float = 1.0
     max_iter: int = 60
+    use_idf: bool = False
     min_doc_freq: int = 1
 
 
 DEFAULT_CANDIDATES = (
-    Settings("l2_1e-3", reg_param=0.001),
-    Settings("l2_1e-2", reg_param=0.01),
-    Settings("l2_1e-1", reg_param=0.1),
+    Settings("l1_0.01", reg_param=0.01),
+    Settings("l1_0.02", reg_param=0.02),
+    Settings("l1_0.05", reg_param=0.05),
 )
 
 
 def classifier_pipeline(settings: Settings, text_col: str = "clean_text", label_col: str = "label") -> Pipeline:
     tok = RegexTokenizer(inputCol=text_col, outputCol="_words", pattern="\\s+", gaps=True, toLowercase=False)
     tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=settings.num_features)
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=settings.min_doc_freq)
+    weighting = [IDF(inputCol="_tf", outputCol="_features", minDocFreq=settings.min_doc_freq)] if settings.use_idf else []
+    features = "_features" if settings.use_idf else "_tf"
     lr = LogisticRegression(
-        featuresCol="_features",
+        featuresCol=features,
         labelCol=label_col,
         family="multinomial",
         maxIter=settings.max_iter,
@@ -130,7 +134,7 @@ def classifier_pipeline(settings: Settings, text_col: str = "clean_text", label_
         probabilityCol="_prob",
         predictionCol="_pred",
     )
-    return Pipeline(stages=[tok, tf, idf, lr])
+    return Pipeline(stages=[tok, tf, *weighting, lr])
 
 
 def fit_classifier(train: DataFrame, settings: Settings = Settings()) -> PipelineModel:
