@@ -145,3 +145,11 @@ def test_rejoin_of_empty_sentences(spark, value):
         assert [r.text for r in out] == [""]
     else:
         assert out == []
+
+
+def test_stopword_table(spark):
+    extra = spark.createDataFrame([("ar", "في"), ("en", "the")], "lang string, word string")
+    table = text.stopword_table(spark, ("en", "ar"), extra)
+    rows = {(r.lang, r.word) for r in table.collect()}
+    assert ("en", "the") in rows and ("ar", "في") in rows
+    assert table.count() == len(rows)

@@ -45,17 +45,20 @@ def labelled_splits(reviews: DataFrame, seed: int = 42, validation_digits: str =
 def seeded_sample(df: DataFrame, sizes: dict[str, int] | None = None, seed: int = 42) -> DataFrame:
     """A repeatable fixed-size sample per split: the smallest seeded md5 digests.
 
-    ``row_number() <= n`` over the split lets Spark keep only the ``n`` best
-    rows per split in every map task before the shuffle, so the sample costs
-    one pass and a tiny shuffle whatever the split sizes.
+    Each split is an ordered limit (a take-ordered plan: every task keeps its
+    own best ``n`` rows and only those meet), so a split holding most of the
+    rows never lands in one task; ties on the digest go by review id.
     """
     sizes = sizes or {"train": 2000, "test": 500}
     digest = seeded_digest("review_id", seed)
-    wanted = df.where(F.col("split").isin(*sizes.keys())).withColumn("_d", digest)
-    w = Window.partitionBy("split").orderBy("_d", "review_id")
-    numbered = wanted.withColumn("_rn", F.row_number().over(w))
-    limit = F.create_map(*[F.lit(x) for kv in sizes.items() for x in kv])
-    return numbered.where(F.col("_rn") <= limit[F.col("split")]).select("review_id", "split", "label")
+    parts = [
+        df.where(F.col("split") == F.lit(split)).orderBy(digest, F.col("review_id")).limit(n).select("review_id", "split", "label")
+        for split, n in sizes.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ---- cleaning ------------------------------------------------------------------
@@ -137,10 +140,36 @@ def classifier_pipeline(settings: Settings, text_col: str = "clean_text", label_
     return Pipeline(stages=[tok, tf, *weighting, lr])
 
 
+def _training_frame(train: DataFrame) -> DataFrame:
+    return train.select(F.coalesce("clean_text", F.lit("")).alias("clean_text"), F.col("label").cast("double").alias("label"))
+
+
 def fit_classifier(train: DataFrame, settings: Settings = Settings()) -> PipelineModel:
     """Fit on rows with ``clean_text`` (null treated as empty) and ``label``."""
-    rows = train.select(F.coalesce("clean_text", F.lit("")).alias("clean_text"), F.col("label").cast("double").alias("label"))
-    return classifier_pipeline(settings).fit(rows)
+    return classifier_pipeline(settings).fit(_training_frame(train))
+
+
+def fit_candidates(train: DataFrame, candidates: Sequence[Settings]) -> list[PipelineModel]:
+    """Fit several settings; candidates sharing a featurisation share its vectors.
+
+    Tokenising, hashing and IDF run once per distinct featurisation and the
+    vectors are checkpointed; only the logistic regression is refit per
+    candidate.  Each result is a complete pipeline model.
+    """
+    rows = _training_frame(train)
+    groups: dict[tuple, list[int]] = {}
+    for i, c in enumerate(candidates):
+        groups.setdefault((c.num_features, c.use_idf, c.min_doc_freq), []).append(i)
+    models: list[PipelineModel | None] = [None] * len(candidates)
+    for members in groups.values():
+        first = candidates[members[0]]
+        stages = classifier_pipeline(first).getStages()
+        featurizer = Pipeline(stages=stages[:-1]).fit(rows)
+        vectors = featurizer.transform(rows).select(stages[-1].getFeaturesCol(), "label").checkpoint(eager=True)
+        for i in members:
+            lr = classifier_pipeline(candidates[i]).getStages()[-1]
+            models[i] = PipelineModel(stages=[*featurizer.stages, lr.fit(vectors)])
+    return models
 
 
 def loss_history(model: PipelineModel) -> list[float]:

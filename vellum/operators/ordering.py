@@ -149,7 +149,10 @@ def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int,
 
     ``row_number() <= k`` lets Spark insert a partial group limit before the
     shuffle, so each map task forwards at most ``k`` rows per group and a hot
-    group costs no more than a small one.
+    group costs no more than a small one.  Spark inserts that partial limit
+    for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by
+    default); for a few groups and a larger ``k``, use an ordered ``limit``
+    per group instead, as :func:`vellum.operators.classify.seeded_sample` does.
     """
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
@@ -163,3 +166,12 @@ def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index
     offsets = sizes.select("_pid", F.coalesce(F.sum("_psize").over(before), F.lit(0)).alias("_poff"))
     out = pos.join(F.broadcast(offsets), "_pid")
     return out.withColumn(index_col, F.col("_poff") + F.col("_local")).drop("_pid", "_local", "_poff")
+
+
+def top_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows under a total ``order``.
+
+    Planned as a take-ordered operator: every task keeps its own best ``n``
+    and only those meet in the final merge.
+    """
+    return df.orderBy(*order).limit(n)

@@ -143,3 +143,30 @@ def vocabulary_counts(tokens: DataFrame, id_col: str = "passage_id", lang_col: s
     return per_doc.groupBy(lang_col, "token").agg(
         F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("passages")
     )
+
+
+# Languages whose built-in Spark stop-word lists are named after them.
+SPARK_STOPWORD_LANGUAGES = {
+    "da": "danish", "nl": "dutch", "en": "english", "fi": "finnish", "fr": "french", "de": "german",
+    "hu": "hungarian", "it": "italian", "no": "norwegian", "pt": "portuguese", "ru": "russian",
+    "es": "spanish", "sv": "swedish", "tr": "turkish",
+}
+
+
+def stopword_table(spark, langs=("en",), extra: DataFrame | None = None) -> DataFrame:
+    """``(lang, word)`` stop words from Spark's built-in lists plus the caller's rows.
+
+    Spark ships lists for fourteen languages (none for Arabic); ``extra``
+    rows add or supply the rest.  The result has no repeated rows.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+
+    rows = []
+    for lang in langs:
+        name = SPARK_STOPWORD_LANGUAGES.get(lang)
+        if name:
+            rows += [(lang, w) for w in StopWordsRemover.loadDefaultStopWords(name)]
+    out = spark.createDataFrame(rows, "lang string, word string")
+    if extra is not None:
+        out = out.unionByName(extra.select("lang", "word"))
+    return out.distinct()

@@ -130,13 +130,12 @@ def select_model(
     rows = training_rows(spark, base)
     train = rows.where(F.col("split") == "train")
     valid = rows.where(F.col("split") == "validation")
-    losses, models = [], []
-    for cand in candidates:
-        model = classify.fit_classifier(train, cand)
+    losses = []
+    models = classify.fit_candidates(train, candidates)
+    for cand, model in zip(candidates, models):
         decoded = classify.decode(classify.score(model, valid.select("review_id", "label", "clean_text")))
         loss = classify.mean_log_loss(decoded).first()["val_log_loss"]
         losses.append((cand.name, float(loss) if loss is not None else float("inf")))
-        models.append(model)
     best = classify.select_best(losses)
     models[best].write().overwrite().save(path or model_path(spark, base))
     return spark.createDataFrame(
