@@ -28,6 +28,10 @@ CASES = {
     "revenue_by_country_month": (sales.revenue_by_country_month_query, sql.REVENUE_BY_COUNTRY_MONTH_SQL),
     "price_bucket_mix_by_country": (sales.price_bucket_mix_by_country_query, sql.PRICE_BUCKET_MIX_BY_COUNTRY_SQL),
     "user_purchase_summary": (sales.user_purchase_summary_query, sql.USER_PURCHASE_SUMMARY_SQL),
+    "approx_distinct_users_by_country": (
+        sales.approx_distinct_users_by_country_query,
+        sql.APPROX_DISTINCT_USERS_BY_COUNTRY_SQL,
+    ),
     "rank_in_country": (sales.rank_in_country_query, sql.RANK_IN_COUNTRY_SQL),
     "running_total_by_country": (sales.running_total_by_country_query, sql.RUNNING_TOTAL_BY_COUNTRY_SQL),
     "top_orders_per_country": (sales.top_orders_per_country_query, sql.TOP_ORDERS_PER_COUNTRY_SQL),
@@ -52,3 +56,12 @@ def test_matches_sql(spark, request, folder, name):
     actual = spark_rows(query(spark, base))
     expected = duck_rows(duck_for(base), statement)
     assert_same_rows(actual, expected)
+
+
+def test_cardinality_estimates_within_bound(spark, sf001):
+    est = sales.approx_cardinality_query(spark, sf001).first()
+    exact = duck_for(sf001).execute(
+        sql._CURATED_CTES + "SELECT count(DISTINCT user_id), count(DISTINCT product_id) FROM enriched"
+    ).fetchone()
+    assert abs(est.unique_users - exact[0]) <= 0.15 * exact[0]
+    assert abs(est.unique_products - exact[1]) <= 0.15 * exact[1]

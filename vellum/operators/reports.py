@@ -67,13 +67,23 @@ def user_purchase_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_by_country(df: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per country.
-
-    The sketch is small and mergeable, so the aggregation combines map-side;
-    at this ``rsd`` small groups are counted exactly by the sketch itself.
+def approx_distinct_users_by_country(df: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct users per country.
+
+    By default the count is exact: (country, user) pairs are deduplicated
+    map-side and counted per country, which spreads a hot country over many
+    tasks and keeps small countries exact (a HyperLogLog sketch can be off by
+    one even for a handful of users).  Pass ``rsd`` for a HyperLogLog++
+    estimate with that relative standard deviation instead.
     """
-    return df.groupBy("country").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    if rsd is not None:
+        return df.groupBy("country").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    pairs = df.where(F.col("user_id").isNotNull()).select("country", "user_id").distinct()
+    users = pairs.groupBy("country").agg(F.count(F.lit(1)).alias("users"))
+    countries = df.select("country").distinct()
+    return countries.join(users, countries["country"].eqNullSafe(users["country"]), "left").select(
+        countries["country"], F.coalesce(users["users"], F.lit(0)).alias("users")
+    )
 
 
 def rank_in_country(df: DataFrame) -> DataFrame:

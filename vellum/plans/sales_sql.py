@@ -295,3 +295,7 @@ SQL_COLUMNS_SQL = (
     "TRY_CAST(ROUND(total_amount * 100) AS BIGINT) AS amount_cents, date_trunc('month', order_ts) AS order_month "
     "FROM enriched"
 )
+
+APPROX_DISTINCT_USERS_BY_COUNTRY_SQL = (
+    _CURATED_CTES + "SELECT country, count(DISTINCT user_id) AS users FROM enriched GROUP BY country"
+)
