@@ -257,7 +257,6 @@ class IncrementalPurchaseLoad:
 
     def merge_returning_buckets(self, landed: DataFrame, products: DataFrame) -> list[int]:
         """Upsert ``landed`` rows; returns the buckets that were rewritten."""
-        spark = self.spark
         new = cleaning.standardize_purchases(landed).withColumn("bucket", _bucket(buckets=self.buckets))
         new = new.checkpoint(eager=True)
         touched_ids = [r["bucket"] for r in new.select("bucket").distinct().collect()]
@@ -274,16 +273,16 @@ class IncrementalPurchaseLoad:
             rows = rows.unionByName(old.select(*cleaning.CLEAN_PURCHASE_COLUMNS, "bucket"))
         merged = cleaning.keep_one_per_key(rows, "order_id", cleaning.survivor_order())
         merged = merged.checkpoint(eager=True)
-        writer_conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(writer_conf, "static")
-        spark.conf.set(writer_conf, "dynamic")
-        try:
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self.current_path)
-            curated = enrich_purchases(merged.drop("bucket"), cleaning.clean_products(products))
-            curated = curated.withColumn("bucket", _bucket(buckets=self.buckets))
-            curated.write.mode("overwrite").partitionBy("bucket").parquet(self.curated_path)
-        finally:
-            spark.conf.set(writer_conf, previous)
+        # only the touched bucket directories are replaced; the mode is set on
+        # the writer because a streaming micro-batch runs in its own session
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            self.current_path
+        )
+        curated = enrich_purchases(merged.drop("bucket"), cleaning.clean_products(products))
+        curated = curated.withColumn("bucket", _bucket(buckets=self.buckets))
+        curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            self.curated_path
+        )
         return touched_ids
 
     def run(self, purchases: DataFrame, products: DataFrame, until=None) -> None:

@@ -139,12 +139,9 @@ def refresh_hourly_partials(load: IncrementalPurchaseLoad, buckets: list[int]) -
         [(b, None, None, None, 0, 0, 0) for b in buckets],
         "bucket int, country string, hour timestamp, cents decimal(38,2), nans long, nonnull long, orders long",
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        partial.unionByName(markers).write.mode("overwrite").partitionBy("bucket").parquet(hourly_path(load))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    partial.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(hourly_path(load))
 
 
 def read_hourly_revenue(load: IncrementalPurchaseLoad) -> DataFrame:
