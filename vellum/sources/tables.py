@@ -70,16 +70,25 @@ def read_csv_declared(
     schema: T.StructType = SALES_CSV_SCHEMA,
     mode: str = "PERMISSIVE",
     header: bool = True,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV with a header under a declared schema.
 
     Columns bind by position.  In the default PERMISSIVE mode a malformed
     number becomes null and the row is kept; pass ``mode="FAILFAST"`` to stop
-    on the first malformed record instead.
+    on the first malformed record instead.  Spaces around values are kept.
+    ``options`` passes further CSV reader options (``timestampFormat``,
+    ``multiLine``, ``nullValue``...); exports that must keep empty strings
+    apart from nulls write nulls as a marker string and name it in
+    ``nullValue``.
     """
-    return (
+    reader = (
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", mode)
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.csv(path)
