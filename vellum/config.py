@@ -53,3 +53,21 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, which every job assumes."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def checkpointed(df):
+    """A reliable checkpoint of ``df`` in the shared checkpoint folder.
+
+    The rows are persisted while the checkpoint files are written, so the
+    plan runs once (writing a reliable checkpoint otherwise recomputes its
+    input a second time); the returned DataFrame reads the files, its lineage
+    cut, and survives the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vellum.config import checkpointed
 from vellum.functions.columns import seeded_digest
 from vellum.operators import text, wordforms
 from vellum.operators.enrich import broadcast_if_small
@@ -165,7 +166,7 @@ def fit_candidates(train: DataFrame, candidates: Sequence[Settings]) -> list[Pip
         first = candidates[members[0]]
         stages = classifier_pipeline(first).getStages()
         featurizer = Pipeline(stages=stages[:-1]).fit(rows)
-        vectors = featurizer.transform(rows).select(stages[-1].getFeaturesCol(), "label").checkpoint(eager=True)
+        vectors = checkpointed(featurizer.transform(rows).select(stages[-1].getFeaturesCol(), "label"))
         for i in members:
             lr = classifier_pipeline(candidates[i]).getStages()[-1]
             models[i] = PipelineModel(stages=[*featurizer.stages, lr.fit(vectors)])

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.config import checkpoint_dir
+from vellum.config import checkpointed
 from vellum.operators.enrich import broadcast_if_small
 
 _LOCAL_BITS = 33
@@ -29,10 +29,9 @@ def _sorted_with_position(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
     sort; the reliable checkpoint (to ``spark.checkpoint.dir``) fixes them, so
     every later use sees the same partition layout even if executors are lost.
     """
-    checkpoint_dir(df.sparkSession)
     mono = F.monotonically_increasing_id()
     positioned = df.orderBy(*keys).withColumn("_mono", mono)
-    ck = positioned.checkpoint(eager=True)
+    ck = checkpointed(positioned)
     return ck.withColumns(
         {
             "_pid": F.shiftrightunsigned(F.col("_mono"), _LOCAL_BITS),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vellum.config import fresh_work_path, use_utc
+from vellum.config import checkpointed, fresh_work_path, use_utc
 from vellum.operators import cleaning, profiling, quality, reports
 from vellum.operators.enrich import CURATED_COLUMNS, enrich_purchases
 from vellum.sources.sinks import read_jdbc, read_partitioned, write_jdbc, write_partitioned
@@ -63,7 +63,7 @@ def run_sales_etl(spark: SparkSession, base: str, target: str) -> SalesEtlResult
     use_utc(spark)
     purchases, products = read_purchases(spark, base), read_products(spark, base)
     clean = cleaning.clean_purchases(purchases)
-    enriched = enrich_purchases(clean, cleaning.clean_products(products)).checkpoint(eager=True)
+    enriched = checkpointed(enrich_purchases(clean, cleaning.clean_products(products)))
     curated = write_curated(enriched, target)
     out = {
         "revenue_by_country": reports.revenue_by_country(enriched),
@@ -158,7 +158,7 @@ def curated_export_jdbc(
     """
     from vellum.plans.sales import curated
 
-    rows = curated(spark, base).checkpoint(eager=True)
+    rows = checkpointed(curated(spark, base))
     export_curated_jdbc(rows, url, table, options, doubles_as_text=doubles_as_text)
     return rows
 
@@ -258,7 +258,7 @@ class IncrementalPurchaseLoad:
     def merge_returning_buckets(self, landed: DataFrame, products: DataFrame) -> list[int]:
         """Upsert ``landed`` rows; returns the buckets that were rewritten."""
         new = cleaning.standardize_purchases(landed).withColumn("bucket", _bucket(buckets=self.buckets))
-        new = new.checkpoint(eager=True)
+        new = checkpointed(new)
         touched_ids = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         if not touched_ids:
             return []
@@ -272,7 +272,7 @@ class IncrementalPurchaseLoad:
             old = stored.where(F.col("bucket").isin(*touched_ids))
             rows = rows.unionByName(old.select(*cleaning.CLEAN_PURCHASE_COLUMNS, "bucket"))
         merged = cleaning.keep_one_per_key(rows, "order_id", cleaning.survivor_order())
-        merged = merged.checkpoint(eager=True)
+        merged = checkpointed(merged)
         # only the touched bucket directories are replaced; the mode is set on
         # the writer because a streaming micro-batch runs in its own session
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
@@ -293,7 +293,7 @@ class IncrementalPurchaseLoad:
             landed = landed.filter(F.unix_micros("ingested_at") >= F.lit(mark))
         if until is not None:
             landed = landed.filter(F.col("ingested_at") < F.lit(until))
-        landed = landed.checkpoint(eager=True)
+        landed = checkpointed(landed)
         top = landed.agg(F.max(F.unix_micros("ingested_at")).alias("m")).first()["m"]
         if top is None:
             return

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.config import fresh_work_path, work_path
+from vellum.config import checkpointed, fresh_work_path, work_path
 from vellum.operators import classify, encoding
 from vellum.operators.cleaning import clean_products
 from vellum.operators.enrich import broadcast_if_small
@@ -103,7 +103,7 @@ def review_length_profile_query(spark: SparkSession, base: str) -> DataFrame:
 def training_rows(spark: SparkSession, base: str) -> DataFrame:
     """Labelled splits with their cleaned text, checkpointed for repeated fits."""
     splits = labelled_review_splits_query(spark, base)
-    return _with_clean(spark, base, splits).checkpoint(eager=True)
+    return checkpointed(_with_clean(spark, base, splits))
 
 
 def train_model(spark: SparkSession, base: str, settings: classify.Settings = classify.Settings(), path: str | None = None):
@@ -226,6 +226,6 @@ def sentiment_training_job(spark: SparkSession, base: str, out_dir: str | None =
     select_model(spark, base, path=model_path(spark, base))
     model = PipelineModel.load(model_path(spark, base))
     test = rows.where(F.col("split") == "test").select("review_id", "label", "clean_text")
-    preds = classify.decode(classify.score(model, test)).checkpoint(eager=True)
+    preds = checkpointed(classify.decode(classify.score(model, test)))
     classify.classification_report(preds).write.mode("overwrite").parquet(f"{out_dir}/test_report")
     return classify.classification_metrics(preds)
