@@ -39,6 +39,7 @@ CASES = {
     "product_catalog_duplicates": (sales.product_catalog_duplicates_query, sql.PRODUCT_CATALOG_DUPLICATES_SQL),
     "unmatched_product_keys": (sales.unmatched_product_keys_query, sql.UNMATCHED_PRODUCT_KEYS_SQL),
     "late_arrival_profile": (sales.late_arrival_profile_query, sql.LATE_ARRIVAL_PROFILE_SQL),
+    "order_version_profile": (sales.order_version_profile_query, sql.ORDER_VERSION_PROFILE_SQL),
     "row_counts": (sales.row_counts_query, sql.ROW_COUNTS_SQL),
     "summary_stats": (sales.summary_stats_query, sql.SUMMARY_STATS_SQL),
     "null_profile": (sales.null_profile_query, sql.NULL_PROFILE_SQL),

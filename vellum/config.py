@@ -56,18 +56,15 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpointed(df):
-    """A reliable checkpoint of ``df`` in the shared checkpoint folder.
+    """``df`` written once as Parquet under the shared checkpoint folder, read back.
 
-    The rows are persisted while the checkpoint files are written, so the
-    plan runs once (writing a reliable checkpoint otherwise recomputes its
-    input a second time); the returned DataFrame reads the files, its lineage
-    cut, and survives the loss of any executor.
+    The plan runs once (a reliable ``checkpoint()`` computes its input a
+    second time to write its files), the copy is columnar so later reads
+    prune columns and push filters, and the returned DataFrame's lineage
+    starts at the written files, so it survives the loss of any executor.
+    Every row value, including positions computed before the write, is kept.
     """
-    from pyspark import StorageLevel
-
-    checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

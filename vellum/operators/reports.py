@@ -182,3 +182,32 @@ def late_arrival_profile(purchases: DataFrame) -> DataFrame:
         .groupBy("band")
         .agg(F.count(F.lit(1)).alias("rows"), F.max("_secs").alias("max_delay_seconds"))
     )
+
+
+def order_version_profile(purchases: DataFrame) -> DataFrame:
+    """How often orders land more than once, and how often the copies differ.
+
+    Per number of landed rows per order id (``versions``): how many orders,
+    how many of them have more than one distinct row content (corrections,
+    not just re-sent copies), and the longest time between an order's first
+    and last landing in whole seconds.  Counted per (order, row content)
+    first, so a replayed order combines map-side.
+    """
+    content = [c for c in purchases.columns if c not in ("order_id", "ingested_at")]
+    per_content = purchases.where(F.col("order_id").isNotNull()).groupBy("order_id", *content).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("ingested_at").alias("_first"),
+        F.max("ingested_at").alias("_last"),
+    )
+    per_order = per_content.groupBy("order_id").agg(
+        F.sum("_n").alias("versions"),
+        F.count(F.lit(1)).alias("_contents"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    )
+    lag = F.floor((F.unix_micros("_last") - F.unix_micros("_first")) / 1_000_000).cast("long")
+    return per_order.groupBy(F.col("versions").cast("long").alias("versions")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("_contents") > 1).alias("corrected"),
+        F.max(lag).alias("max_landing_span_seconds"),
+    )

@@ -202,3 +202,8 @@ def sql_columns_query(spark: SparkSession, base: str) -> DataFrame:
 
     rows = curated(spark, base).select("order_id", "product_id", "quantity", "total_amount", "order_ts")
     return sql_columns(rows, CURATED_SQL_COLUMNS)
+
+
+def order_version_profile_query(spark: SparkSession, base: str) -> DataFrame:
+    """Landed versions per order: repeats, corrections and landing span."""
+    return reports.order_version_profile(_raw(spark, base)[0])

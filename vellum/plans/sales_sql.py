@@ -299,3 +299,15 @@ SQL_COLUMNS_SQL = (
 APPROX_DISTINCT_USERS_BY_COUNTRY_SQL = (
     _CURATED_CTES + "SELECT country, count(DISTINCT user_id) AS users FROM enriched GROUP BY country"
 )
+
+ORDER_VERSION_PROFILE_SQL = """
+WITH per_order AS (
+  SELECT order_id, count(*) AS versions,
+         count(DISTINCT struct_pack(u := user_id, p := product_id, q := quantity, pr := price,
+                                    t := order_timestamp, c := country)) AS contents,
+         (epoch_us(max(ingested_at)) - epoch_us(min(ingested_at))) // 1000000 AS span
+  FROM purchases WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT versions, count(*) AS orders, count(*) FILTER (WHERE contents > 1) AS corrected,
+       CAST(max(span) AS BIGINT) AS max_landing_span_seconds
+FROM per_order GROUP BY versions
+"""
