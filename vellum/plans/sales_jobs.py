@@ -293,7 +293,7 @@ class IncrementalPurchaseLoad:
             landed = landed.filter(F.unix_micros("ingested_at") >= F.lit(mark))
         if until is not None:
             landed = landed.filter(F.col("ingested_at") < F.lit(until))
-        landed = checkpointed(landed)
+        # the arrival filter reaches the scan, so reading the window twice is cheap
         top = landed.agg(F.max(F.unix_micros("ingested_at")).alias("m")).first()["m"]
         if top is None:
             return
