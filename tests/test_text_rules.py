@@ -153,3 +153,34 @@ def test_stopword_table(spark):
     rows = {(r.lang, r.word) for r in table.collect()}
     assert ("en", "the") in rows and ("ar", "في") in rows
     assert table.count() == len(rows)
+
+
+def test_stopwords_are_case_sensitive_and_per_language(spark):
+    docs = spark.createDataFrame(
+        [(1, "en", "The cat and the dog."), (2, None, "the end."), (3, " EN ", "the I")],
+        "passage_id long, lang string, text string",
+    ).withColumn("lang", text.normalized_lang("lang"))
+    stops = spark.createDataFrame([("en", w) for w in ["the", "and", "i"]], "lang string, word string")
+    toks = text.word_token_table(docs, ABBREVIATIONS, keep=("lang",))
+    kept = text.remove_stopwords(toks, stops)
+    got = {}
+    for r in kept.orderBy("passage_id", "sent_idx", "tok_idx").collect():
+        got.setdefault(r.passage_id, []).append((r.tok_idx, r.token))
+    assert got[1] == [(0, "The"), (1, "cat"), (4, "dog"), (5, ".")]
+    assert got[2] == [(0, "the"), (1, "end"), (2, ".")]
+    assert got[3] == [(1, "I")]
+
+
+def test_vocabulary_counts(spark):
+    docs = spark.createDataFrame(
+        [(1, "en", "a b a."), (2, "en", "a."), (3, None, "a")], "passage_id long, lang string, text string"
+    )
+    toks = text.word_token_table(docs, ABBREVIATIONS, keep=("lang",))
+    got = {(r.lang, r.token): (r.occurrences, r.passages) for r in text.vocabulary_counts(toks).collect()}
+    assert got[("en", "a")] == (3, 2) and got[("en", "b")] == (1, 1) and got[(None, "a")] == (1, 1)
+
+
+def test_pattern_stem_is_case_sensitive(spark):
+    df = spark.createDataFrame([("EATING",), ("sings",), ("ate",), ("table",)], "token string")
+    got = {r.token: r.s for r in df.select("token", stemmers.regex_stem(F.col("token")).alias("s")).collect()}
+    assert got == {"EATING": "EATING", "sings": "sing", "ate": "ate", "table": "t"}
