@@ -163,6 +163,7 @@ def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index
     sizes = pos.groupBy("_pid").agg(F.count(F.lit(1)).alias("_psize"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_psize").over(before), F.lit(0)).alias("_poff"))
+    # one row per partition of the sorted data: bounded by the partition count
     out = pos.join(F.broadcast(offsets), "_pid")
     return out.withColumn(index_col, F.col("_poff") + F.col("_local")).drop("_pid", "_local", "_poff")
 
