@@ -13,7 +13,8 @@ from vellum.operators import text, wordforms
 from vellum.sources.corpus import passages, resource, reviews
 
 
-def _abbrev(spark: SparkSession, base: str) -> list[str]:
+def abbreviations_of(spark: SparkSession, base: str) -> list[str]:
+    """The abbreviation list of the resource tables under ``base``."""
     return text.abbreviation_list(resource(spark, base, "abbreviations"))
 
 
@@ -21,16 +22,16 @@ def passage_word_tokens(spark: SparkSession, base: str, keep_lang: bool = False)
     docs = passages(spark, base)
     if keep_lang:
         docs = docs.withColumn("lang", text.normalized_lang("lang"))
-        return text.word_token_table(docs, _abbrev(spark, base), keep=("lang",))
-    return text.word_token_table(docs, _abbrev(spark, base))
+        return text.word_token_table(docs, abbreviations_of(spark, base), keep=("lang",))
+    return text.word_token_table(docs, abbreviations_of(spark, base))
 
 
 def review_alpha_tokens(spark: SparkSession, base: str) -> DataFrame:
-    return text.alpha_token_table(reviews(spark, base), _abbrev(spark, base), id_col="review_id")
+    return text.alpha_token_table(reviews(spark, base), abbreviations_of(spark, base), id_col="review_id")
 
 
 def sentence_split_query(spark: SparkSession, base: str) -> DataFrame:
-    return text.sentence_table(passages(spark, base), _abbrev(spark, base))
+    return text.sentence_table(passages(spark, base), abbreviations_of(spark, base))
 
 
 def word_tokens_query(spark: SparkSession, base: str) -> DataFrame:
