@@ -92,7 +92,7 @@ def review_length_profile_query(spark: SparkSession, base: str) -> DataFrame:
         F.min(F.when(nn, words)).cast("int").alias("min_words"),
         F.max(F.when(nn, words)).cast("int").alias("max_words"),
         F.avg(F.when(nn, words)).alias("mean_words"),
-        F.max(F.size(F.when(nn, F.col("input_ids")))).cast("int").alias("max_ids"),
+        F.max(F.when(nn, F.size("input_ids"))).cast("int").alias("max_ids"),
         F.count_if(nn & (F.size("input_ids") >= encoding.MAX_LENGTH)).alias("truncated"),
     )
 
