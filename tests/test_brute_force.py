@@ -173,3 +173,25 @@ def test_pattern_entities(spark, sf001):
                 want.add((pid, start, kind, mention))
     got = {(r.passage_id, r.start, r.type, r.mention) for r in annotation.pattern_entities_query(spark, sf001).collect()}
     assert got == want
+
+
+def test_review_length_profile(spark, sf001):
+    from vellum.plans import sentiment
+
+    splits = {}
+    for s, n, nulls in duckdb.connect().execute(
+        f"SELECT split, count(*), count(*) FILTER (WHERE text IS NULL) FROM read_parquet('{sf001}/reviews.parquet') GROUP BY split"
+    ).fetchall():
+        splits[s] = (n, nulls)
+    clean = {r.review_id: r.clean_text for r in sentiment.clean_review_text_query(spark, sf001).collect()}
+    split_of = dict(table(sf001, "reviews", "review_id, split"))
+    words = {}
+    for rid, txt in clean.items():
+        if txt is not None:
+            words.setdefault(split_of[rid], []).append(len(txt.split()))
+    for r in sentiment.review_length_profile_query(spark, sf001).collect():
+        assert (r.reviews, r.null_text) == splits[r.split]
+        w = words[r.split]
+        assert (r.min_words, r.max_words) == (min(w), max(w))
+        assert r.mean_words == pytest.approx(sum(w) / len(w))
+        assert r.max_ids <= 512 and (r.truncated > 0) == (r.max_ids == 512)
