@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vellum.config import checkpointed
 from vellum.functions.stemmers import porter_stems, regex_stem, snowball_stems
 from vellum.operators.enrich import broadcast_if_small
 
@@ -99,10 +100,10 @@ def reduce_tokens(
 ) -> DataFrame:
     """Add ``out_col``: each token reduced by ``method`` on its lower-cased form.
 
-    ``porter`` and ``snowball`` stem the distinct lower-cased vocabulary once
-    and join it back (broadcast when the vocabulary is checked to be small,
-    otherwise a shuffle join that AQE splits on frequent words); ``lemma``
-    joins the bounded lemma lookup for ``pos`` directly.
+    ``porter`` and ``snowball`` stem the distinct lower-cased vocabulary once,
+    stage that table, and join it back (broadcast when it is checked to be
+    small, otherwise a shuffle join that AQE splits on frequent words);
+    ``lemma`` joins the bounded lemma lookup for ``pos`` directly.
     """
     lowered = tokens.withColumn("_lower", F.lower(F.col("token")))
     if method == "lemma":
@@ -111,6 +112,7 @@ def reduce_tokens(
         joined = lowered.join(lookup, lowered["_lower"] == lookup["_form"], "left")
         return joined.withColumn(out_col, F.coalesce("_lemma", "_lower")).drop("_form", "_lemma", "_lower")
     vocab = lowered.select(F.col("_lower").alias("token")).distinct()
-    stems = stem_table(vocab, method).withColumnRenamed("token", "_lower")
+    # staged once: the size check and the join then read the small stored table
+    stems = checkpointed(stem_table(vocab, method).withColumnRenamed("token", "_lower"))
     joined = lowered.join(broadcast_if_small(stems, broadcast_rows), "_lower", "left")
     return joined.withColumnRenamed("stem", out_col).drop("_lower")
