@@ -86,6 +86,7 @@ def start_curation(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     hourly: bool = False,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Upsert every micro-batch into the curated table under ``state_dir``.
 
@@ -93,8 +94,10 @@ def start_curation(
     (bucketed copy-on-write under the survivor rule), which is idempotent, so
     a replayed batch changes nothing.  With ``hourly=True`` the per-bucket
     hourly revenue partials of the rewritten buckets are refreshed too.
+    ``buckets`` sets the bucket count of a new state folder; it must stay the
+    same for the life of the folder.
     """
-    load = IncrementalPurchaseLoad(spark, state_dir)
+    load = IncrementalPurchaseLoad(spark, state_dir) if buckets is None else IncrementalPurchaseLoad(spark, state_dir, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         touched = load.merge_returning_buckets(batch, products)
