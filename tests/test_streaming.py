@@ -51,3 +51,16 @@ def test_quality_monitor_restart(spark):
     ps.start_quality_monitor(spark, landing, out, ck).awaitTermination()
     got = {str(r.arrival_day): r.rows for r in ps.read_quality_monitor(spark, out).collect()}
     assert sum(got.values()) == 14
+
+
+def test_bucket_layout_is_fixed(spark):
+    import pytest
+
+    products = spark.createDataFrame([("p1", "Desk", "Home", "2020-01-01")], "product_id string, product_name string, category string, launch_date string")
+    rows = spark.createDataFrame(rows_at(range(0, 3)), PURCHASES_SCHEMA)
+    state = tempfile.mkdtemp(prefix="layout-") + "/state"
+    IncrementalPurchaseLoad(spark, state, buckets=8).merge(rows, products)
+    with pytest.raises(ValueError):
+        IncrementalPurchaseLoad(spark, state, buckets=16).merge(rows, products)
+    IncrementalPurchaseLoad(spark, state, buckets=8).merge(rows, products)
+    assert IncrementalPurchaseLoad(spark, state, buckets=8).curated().count() == 3

@@ -255,8 +255,27 @@ class IncrementalPurchaseLoad:
         """Upsert ``landed`` raw purchase rows into the stored tables."""
         self.merge_returning_buckets(landed, products)
 
+    @property
+    def layout_path(self) -> str:
+        return f"{self.state_dir}/layout"
+
+    def _check_layout(self) -> None:
+        """Record the bucket count on first use; refuse a different one later."""
+        try:
+            rows = self.spark.read.json(self.layout_path).collect()
+        except Exception:
+            rows = []
+        if rows:
+            stored = int(rows[0]["buckets"])
+            if stored != self.buckets:
+                raise ValueError(f"state folder uses {stored} buckets, not {self.buckets}")
+            return
+        payload = json.dumps({"buckets": self.buckets})
+        self.spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(self.layout_path)
+
     def merge_returning_buckets(self, landed: DataFrame, products: DataFrame) -> list[int]:
         """Upsert ``landed`` rows; returns the buckets that were rewritten."""
+        self._check_layout()
         new = cleaning.standardize_purchases(landed).withColumn("bucket", _bucket(buckets=self.buckets))
         new = checkpointed(new)
         touched_ids = [r["bucket"] for r in new.select("bucket").distinct().collect()]
