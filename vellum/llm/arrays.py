@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -129,6 +130,63 @@ def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+class Numbering:
+    """Numbers 0, 1, 2... for 64-bit hashes in the order they were added.
+
+    An open-addressing table, looked up for whole arrays at once.
+    """
+
+    def __init__(self, bits: int = 16):
+        self.size = 0
+        self._allot(bits)
+
+    def _allot(self, bits: int) -> None:
+        self.bits = bits
+        self.keys = np.zeros(1 << bits, np.uint64)
+        self.numbers = np.full(1 << bits, -1, np.int32)
+
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, -1 for those not added yet."""
+        out = np.full(len(keys), -1, np.int64)
+        left, at = np.arange(len(keys)), self._homes(keys)
+        while len(left):
+            numbers = self.numbers[at]
+            same = (numbers >= 0) & (self.keys[at] == keys[left])
+            out[left[same]] = numbers[same]
+            on = (numbers >= 0) & ~same
+            left, at = left[on], (at[on] + 1) & (len(self.keys) - 1)
+        return out
+
+    def add(self, keys: np.ndarray) -> None:
+        """Number distinct keys that are not in the table."""
+        if 2 * (self.size + len(keys)) > len(self.keys):
+            old = self.keys[self.numbers >= 0], self.numbers[self.numbers >= 0]
+            self._allot((2 * (self.size + len(keys))).bit_length())
+            self._place(*old)
+        self._place(keys, np.arange(self.size, self.size + len(keys), dtype=np.int32))
+        self.size += len(keys)
+
+    def _place(self, keys: np.ndarray, numbers: np.ndarray) -> None:
+        at = self._homes(keys)
+        while len(keys):
+            free = self.numbers[at] < 0
+            self.numbers[at[free]] = numbers[free]
+            won = self.numbers[at] == numbers
+            self.keys[at[won]] = keys[won]
+            keys, numbers, at = keys[~won], numbers[~won], (at[~won] + 1) & (len(self.keys) - 1)
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, where each first stands, and the place of every hash among them."""
+    inverse, values = pd.factorize(hashes)
+    first = np.zeros(len(values), np.int64)
+    first[inverse[::-1]] = np.arange(len(inverse))[::-1]
+    return values, first, inverse
+
+
 @lru_cache(maxsize=4)
 def multipliers(n: int, seed: int = 1) -> np.ndarray:
     """``n`` odd 32-bit multipliers, the same in every process."""

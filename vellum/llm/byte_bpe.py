@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -127,39 +127,41 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text, an array that is empty for a null text."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    kept = [f for f in docs.schema.fields if f.name != into]
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, text: str, into: str) -> Iterator[pa.RecordBatch]:
+    """Batches with the token ids of ``text`` added."""
+    pieces = _codec(ranks).pieces
+    for batch in batches:
+        for row, end, data, offsets in text_chunks(batch.column(text)):
+            ids, begins = pieces.of(data, offsets)
+            rows = batch.slice(row, end - row)
+            lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, into])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _codec(shared.value).pieces
-        for batch in batches:
-            for row, end, data, offsets in text_chunks(batch.column(text)):
-                ids, begins = pieces.of(data, offsets)
-                rows = batch.slice(row, end - row)
-                lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, into])
 
-    schema = T.StructType([*kept, T.StructField(into, T.ArrayType(T.IntegerType()))])
-    return docs.select(*[f"`{f.name}`" for f in kept]).mapInArrow(run, schema)
+def decode_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, ids: str, into: str) -> Iterator[pa.RecordBatch]:
+    """Batches with the bytes that ``ids`` stand for added."""
+    codec = _codec(ranks)
+    for batch in batches:
+        for row in range(0, batch.num_rows, 500):
+            rows = batch.slice(row, 500)
+            texts = pa.array([codec.decode(x.values.to_pylist() if x.is_valid else []) for x in rows.column(ids)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, into])
+
+
+def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "token_ids") -> DataFrame:
+    """``docs`` with the token ids of each whole text, an array that is empty for a null text."""
+    return _with_column(docs, encode_batches, ranks, text, T.StructField(into, T.ArrayType(T.IntegerType())))
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``tokens`` with the bytes that each array of ids stands for; no ids give no bytes."""
-    shared = tokens.sparkSession.sparkContext.broadcast(ranks)
-    kept = [f for f in tokens.schema.fields if f.name != into]
+    return _with_column(tokens, decode_batches, ranks, ids, T.StructField(into, T.BinaryType()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
-        for batch in batches:
-            for row in range(0, batch.num_rows, 500):
-                rows = batch.slice(row, 500)
-                texts = pa.array([codec.decode(x.values.to_pylist() if x.is_valid else []) for x in rows.column(ids)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, into])
 
-    schema = T.StructType([*kept, T.StructField(into, T.BinaryType())])
-    return tokens.select(*[f"`{f.name}`" for f in kept]).mapInArrow(run, schema)
+def _with_column(df: DataFrame, step: Callable, ranks: bytes, source: str, into: T.StructField) -> DataFrame:
+    kept = [f for f in df.schema.fields if f.name != into.name]
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    return df.select(*[f"`{f.name}`" for f in kept]).mapInArrow(lambda batches: step(batches, shared.value, source, into.name), T.StructType([*kept, into]))
 
 
 def id_text(ids: np.ndarray) -> bytes:
@@ -177,10 +179,11 @@ def byte_bpe_query(spark: SparkSession, base: str) -> DataFrame:
     """Round trip of every document: token count, digest of its ids and of the decoded bytes."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, ranks).select("doc_id", "token_ids")
+    shared = spark.sparkContext.broadcast(ranks)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = encode_batches(batches, shared.value, "text", "token_ids")
+        for batch in decode_batches(encoded, shared.value, "token_ids", "decoded"):
             lists = [x.values.to_numpy(zero_copy_only=False) for x in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -192,4 +195,4 @@ def byte_bpe_query(spark: SparkSession, base: str) -> DataFrame:
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    return decode_ids(encoded, ranks).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vellum.llm.arrays import LETTER_WORDS, RollingHash, Words, mix, text_chunks
+from vellum.llm.arrays import LETTER_WORDS, Numbering, RollingHash, Words, distinct, mix, text_chunks
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 UNKNOWN = "und"
@@ -50,7 +50,7 @@ class SegmentModel:
         data = np.frombuffer(b"".join(pieces), np.uint8)
         ends = np.cumsum([len(p) for p in pieces])
         self.index = pd.Index(RollingHash(_BYTES[data]).of(ends - [len(p) for p in pieces], ends))
-        self.scores: dict[int, int] = {}
+        self.known = Numbering()
         self.table = np.zeros((1 << 16, len(languages)))
 
     def _cut(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,30 +90,25 @@ class SegmentModel:
 
     def word_scores(self, data: np.ndarray, words: Words) -> np.ndarray:
         """The logarithm of each word's probability in each language; distinct words are scored once."""
-        inverse, distinct = pd.factorize(words.hashes)
-        if len(self.scores) + len(distinct) > 2_000_000:
-            self.scores = {}
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.scores]
-        if new:
-            first = np.zeros(len(keys), np.int64)
-            first[inverse[::-1]] = np.arange(len(inverse))[::-1]
-            at, n = first[new], len(self.scores)
+        hashes, first, inverse = distinct(words.hashes)
+        if self.known.size + len(hashes) > 1_000_000:
+            self.known = Numbering()
+        new = np.flatnonzero(self.known.find(hashes) < 0)
+        if len(new):
+            at, n = first[new], self.known.size
             while len(self.table) < n + len(new):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
             for part, pieces in self._cut(data, words.starts[at], words.ends[at]):
                 alpha, scales = self._forward(pieces)
                 self.table[n + part] = np.log(np.maximum(alpha[-1], 1e-300)) + scales[-1]
-            self.scores.update(zip((keys[k] for k in new), range(n, n + len(new)), strict=True))
-        return self.table[np.fromiter(map(self.scores.__getitem__, keys), np.int64, len(keys))[inverse]]
+            self.known.add(hashes[new])
+        return self.table[self.known.find(hashes)[inverse]]
 
     def expected_counts(self, data: np.ndarray, words: Words) -> np.ndarray:
         """How often each piece is used, over all segmentations by their probability, per language."""
         counts = np.zeros_like(self.chances)
-        inverse, distinct = pd.factorize(words.hashes)
-        times = np.bincount(inverse, minlength=len(distinct))
-        first = np.zeros(len(distinct), np.int64)
-        first[inverse[::-1]] = np.arange(len(inverse))[::-1]
+        _, first, inverse = distinct(words.hashes)
+        times = np.bincount(inverse, minlength=len(first))
         short = words.ends[first] - words.starts[first] < 60  # longer runs tell nothing about pieces
         first, times = first[short], times[short]
         if not len(first):

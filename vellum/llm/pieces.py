@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import regex
 
-from vellum.llm.arrays import RollingHash, mix
+from vellum.llm.arrays import Numbering, RollingHash, distinct, mix
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
@@ -72,16 +72,16 @@ class PieceIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = Numbering()
         self.ids = np.zeros(1 << 16, np.int32)
         self.begin = np.zeros(1 << 16, np.int64)
         self.used = 0
 
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         found = self.encode(pieces)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
-        n = len(self.known)
+        flat = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
+        n = self.known.size
         while len(self.ids) < self.used + len(flat):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while len(self.begin) < n + len(found) + 1:
@@ -89,7 +89,7 @@ class PieceIds:
         self.ids[self.used : self.used + len(flat)] = flat
         self.begin[n + 1 : n + 1 + len(found)] = self.used + np.cumsum(lengths)
         self.used += len(flat)
-        self.known.update(zip(hashes, range(n, n + len(hashes)), strict=True))
+        self.known.add(hashes)
 
     def of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in ``data`` (UTF-8) back to back, and where each text's begin."""
@@ -101,17 +101,14 @@ class PieceIds:
         np.cumsum((data & 0xC0) != 0x80, out=leads[1:])
         begins = split(codes, leads[offsets])
         ends = np.append(begins[1:], len(codes))
-        inverse, distinct = pd.factorize(RollingHash(_tables()[1][codes]).of(begins, ends))
-        if len(self.known) + len(distinct) > self.limit:
+        hashes, first, inverse = distinct(RollingHash(_tables()[1][codes]).of(begins, ends))
+        if self.known.size + len(hashes) > self.limit:
             self._forget()
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
-            first = np.zeros(len(keys), np.int64)
-            first[inverse[::-1]] = np.arange(len(inverse))[::-1]
+        new = np.flatnonzero(self.known.find(hashes) < 0)
+        if len(new):
             at = first[new]
-            self._learn([keys[k] for k in new], [text[a:b] for a, b in zip(begins[at].tolist(), ends[at].tolist(), strict=True)])
-        slots = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[inverse]
+            self._learn(hashes[new], [text[a:b] for a, b in zip(begins[at].tolist(), ends[at].tolist(), strict=True)])
+        slots = self.known.find(hashes)[inverse]
         lengths = self.begin[slots + 1] - self.begin[slots]
         total = np.zeros(len(slots) + 1, np.int64)
         np.cumsum(lengths, out=total[1:])
