@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+import vellum.llm.near_duplicates as near_duplicates_module
 from vellum.llm.components import connected_components
 from vellum.llm.near_duplicates import near_duplicates
 from vellum.llm.staging import Staging
@@ -32,7 +35,10 @@ def shingles(text):
     return {tuple(own[i : i + 3]) for i in range(len(own) - 2)} or ({tuple(own)} if own else set())
 
 
-def test_links_equal_brute_force(spark):
+@pytest.mark.parametrize("paired_rows", [12, 2])
+def test_links_equal_brute_force(spark, monkeypatch, paired_rows):
+    monkeypatch.setattr(near_duplicates_module, "PAIRED_ROWS", paired_rows)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_ROWS", 4)
     rng = random.Random(9)
     texts = []
     for _ in range(12):

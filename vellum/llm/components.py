@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vellum.llm.staging import Staging
 
 
+def spanning_roots(alike: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links, the first row that each row can reach."""
+    root = np.arange(len(alike))
+    while len(root):
+        low = np.minimum(root, np.where(alike, root, len(root)).min(1))
+        low = low[low]
+        if (low == root).all():
+            break
+        root = low
+    return root
+
+
 def connected_components(edges: DataFrame, stages: Staging) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every node with an edge.
 

@@ -8,10 +8,10 @@ documents that share a band are candidates.  A pair at a similarity of 0.85 shar
 with a probability of 0.99996.
 
 Equal sets are one class, and only classes are compared.  In each bucket the class that
-meets the most others is compared with the rest and then leaves the bucket; classes
-already joined need no comparison.  After ``STARS`` such rounds, the pairs left are all
-compared.  So no bucket's pairs are written out, and no link between different sets of a
-bucket is lost.
+meets the most others is compared with the rest first, which joins most groups of copies.
+Buckets where that leaves several groups are then compared in full: pair by pair up to
+``PAIRED_ROWS`` classes, and beyond that in blocks that return only the links needed to
+join what is alike.  No bucket's pairs are written out, and none is left uncompared.
 
 Documents without words have the set size 0 and link with nothing.  Rows with a null key
 link with nothing and have no component.  A key with several texts links as one document.
@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm.arrays import SPACED_WORDS, Words, mix, multipliers, sequence_hashes, text_chunks
-from vellum.llm.components import connected_components
+from vellum.llm.components import connected_components, spanning_roots
 from vellum.llm.staging import Staging
 
 HASHES = 128
 ROWS = 8
-STARS = 3
+PAIRED_ROWS = 12
+BLOCK_ROWS = 512
 BROADCAST_ROWS = 400_000
 
 
@@ -136,45 +137,71 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     if nodes.count() <= BROADCAST_ROWS:
         nodes = F.broadcast(nodes)
     sets = stages.save(_full_sets(texts.join(nodes, "key", "left_semi"), words))
-    links, labels = _link(members, sets, percent, stages)
-    stages.drop(members, sets, *links)
+    labels = _link(members, sets, percent, stages)
+    stages.drop(members, sets)
     component = F.coalesce("component", "node", "key")
     own = classes.select("x", "y", "node")
     found = signed.drop("bands").join(own, ["x", "y"], "left").join(labels, "node", "left").withColumn("component_id", component)
     return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id", F.coalesce(F.col("key") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
-def _link(members: DataFrame, sets: DataFrame, percent: int, stages: Staging) -> tuple[list[DataFrame], DataFrame]:
-    """Confirmed links, and the component of every node that has one."""
-    links: list[DataFrame] = []
-    labels = members.select("node", F.col("node").alias("component")).limit(0)
-    left = members
+def _link(members: DataFrame, sets: DataFrame, percent: int, stages: Staging) -> DataFrame:
+    """The component of every node that has a confirmed link."""
+    center = members.groupBy("bucket").agg(F.max_by(F.struct("node", "size"), F.struct("rank", -F.col("node"))).alias("center"))
+    met = members.join(center.select("bucket", F.col("center.node").alias("other"), F.col("center.size").alias("other_size")), "bucket")
+    stars = stages.save(_confirmed(_possible(met.where("node <> other"), percent), sets, percent))
+    # Nodes linked to one center need no comparison with each other.
+    ends = stars.select(F.col("a").alias("node"), F.col("b").alias("hub")).unionByName(stars.select(F.col("b").alias("node"), F.col("a").alias("hub")))
+    centers = center.select(F.col("center.node").alias("hub")).distinct()
+    hubs = ends.join(centers, "hub", "left_semi").groupBy("node").agg(F.min("hub").alias("hub"))
+    known = members.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
+    still = known.groupBy("bucket").agg(F.count("node").alias("n"), F.min("hub").alias("low"), F.max("hub").alias("high")).where("low < high and n > 2")
+    rest = stages.save(known.join(still.select("bucket", "n"), "bucket").select("bucket", "n", "node", "hub", "size"))
+    few = rest.where(F.col("n") <= PAIRED_ROWS)
+    others = few.select("bucket", F.col("node").alias("other"), F.col("hub").alias("other_hub"), F.col("size").alias("other_size"))
+    paired = _confirmed(_possible(few.join(others, "bucket").where("node < other and hub <> other_hub"), percent), sets, percent)
+    links = stages.save(stars.unionByName(paired).unionByName(_compared_in_blocks(rest.where(F.col("n") > PAIRED_ROWS), sets, percent)))
+    labels = connected_components(links, stages)
+    stages.drop(stars, rest, links)
+    return labels
+
+
+def _possible(met: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs whose set sizes allow the similarity."""
     fits = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    for step in range(STARS + 1):
-        known = left.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        center = known.groupBy("bucket").agg(
-            F.max_by(F.struct("node", "component", "size"), F.struct("rank", -F.col("node"))).alias("center"), F.min("component").alias("low"), F.max("component").alias("high")
-        )
-        center = center.where("low < high").select("bucket", F.col("center.node").alias("other"), F.col("center.component").alias("other_component"), F.col("center.size").alias("other_size"))
-        if step < STARS:
-            met = stages.save(known.drop("component").join(center, "bucket").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-            pairs = met.where(F.col("component") != F.col("other_component"))
-        else:
-            others = known.select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("size").alias("other_size"))
-            pairs = known.join(center.select("bucket"), "bucket", "left_semi").join(others, "bucket").where("component < other_component")
-        pairs = pairs.where(fits).select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-        found = stages.save(_confirmed(pairs, sets, percent))
-        links.append(found)
-        if not found.isEmpty():
-            edges = links[0]
-            for more in links[1:]:
-                edges = edges.unionByName(more)
-            labels = connected_components(edges, stages)
-        if step < STARS:
-            left = met.where("node <> other").select("bucket", "node", "size", "rank")
-            if left.isEmpty():
-                break
-    return links, labels
+    return met.where(fits).select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
+def _compared_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join up all alike nodes of each crowded bucket, at most one for each node and task.
+
+    A bucket is cut into blocks, and a task counts what the sets of two blocks share.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        nodes, sizes = table.column("node").to_numpy(), table.column("size").to_numpy()
+        packed = table.column("shingles").to_pylist()
+        owner = np.repeat(np.arange(len(nodes)), [len(x) // 8 for x in packed])
+        _, place, count = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_inverse=True, return_counts=True)
+        several = count > 1
+        place, owner = (np.cumsum(several) - 1)[place[several[place]]], owner[several[place]]
+        order = np.argsort(place, kind="stable")
+        place, owner = place[order], owner[order]
+        shared = np.zeros((len(nodes), len(nodes)), np.float32)
+        for low in range(0, int(several.sum()), 4096):
+            a, b = np.searchsorted(place, [low, low + 4096])
+            held = np.zeros((len(nodes), 4096), np.float32)
+            held[owner[a:b], place[a:b] - low] = 1
+            shared += held @ held.T
+        alike = 100.0 * shared >= percent * (sizes[:, None] + sizes - shared.astype(np.float64))
+        root = spanning_roots(alike)
+        linked = root != np.arange(len(nodes))
+        return pa.table({"a": nodes[linked], "b": nodes[root[linked]]})
+
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    tasks = placed.select("bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "node", "size").join(sets, "node")
+    return tasks.groupBy("bucket", "first", "second").applyInArrow(run, "a long, b long")
 
 
 def near_duplicates_query(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm.components import connected_components
+from vellum.llm.components import connected_components, spanning_roots
 from vellum.llm.staging import Staging
 
 SAMPLE_ROWS = 20_000
@@ -92,13 +92,7 @@ def _compare(least: float):
         np.fill_diagonal(alike, False)
         used = np.flatnonzero(alike.any(1))
         alike = alike[np.ix_(used, used)]
-        root = np.arange(len(used))
-        while len(used):
-            low = np.minimum(root, np.where(alike, root, len(used)).min(1))
-            low = low[low]
-            if (low == root).all():
-                break
-            root = low
+        root = spanning_roots(alike)
         return pa.table({"node": nodes[used], "n": alike.astype(np.int64) @ copies[used], "root": nodes[used][root]})
 
     return run
