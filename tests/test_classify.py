@@ -97,7 +97,7 @@ def test_training_separates_and_reloads(spark):
     history = classify.loss_history(model)
     assert len(history) <= 101 and history[-1] < history[0]
     new = spark.createDataFrame(
-        [(1, "absolutely loved movie fantastic"), (2, "worst film ever seen boring slow"), (3, "okay great terrible either")],
+        [(1, "brilliant superb acting wonderful"), (2, "dull terrible plot poor waste"), (3, "film excellent awful middle")],
         "review_id long, clean_text string",
     )
     decoded = {r.review_id: r for r in classify.decode(classify.score(model, new)).collect()}

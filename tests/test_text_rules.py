@@ -39,10 +39,10 @@ def test_sentence_rules(spark):
         "ok",
     ]
     assert sentences(spark, "   ") == []
-    assert sentences(spark, "Hello welcome,to the course.\nPlease watch! to become expert.\n") == [
-        "Hello welcome,to the course.",
-        "Please watch!",
-        "to become expert.",
+    assert sentences(spark, "Rain fell,then stopped.\nWho knew? by noon it was dry.\n") == [
+        "Rain fell,then stopped.",
+        "Who knew?",
+        "by noon it was dry.",
     ]
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # Exact wall-clock form of an order time and of a launch date.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Price bucket bounds and labels: below 50 low, below 200 medium, else high.
 PRICE_BOUNDS = (50.0, 200.0)
@@ -88,18 +88,26 @@ def line_amount(quantity: str | Column = "quantity", price: str | Column = "pric
     return col_of(quantity).cast("double") * col_of(price)
 
 
-def money_sum(c: str | Column, scale: int = 2) -> Column:
-    """Sum of a money column, exact and independent of partitioning.
+# Decimal places to which an amount is exact: far finer than any price.
+MONEY_TYPE = "decimal(38,12)"
 
-    Amounts are summed as decimals rounded to ``scale`` places (cents by
-    default), so the total does not depend on the order in which partial sums
-    meet.  Nulls are ignored (null when every value is null) and any NaN makes
-    the total NaN.
-    """
+
+def money_parts(c: str | Column) -> tuple[Column, Column]:
+    """An amount as a decimal, or, where it is no decimal (NaN, infinite or huge), as a double."""
     v = col_of(c)
-    has_nan = F.max(F.isnan(v).cast("int")) == 1
-    exact = F.sum(F.when(~F.isnan(v), v).try_cast(f"decimal(38,{scale})"))
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(exact.cast("double"))
+    exact = v.try_cast(MONEY_TYPE)
+    return exact, F.when(exact.isNull(), v)
+
+
+def money_sum(c: str | Column) -> Column:
+    """Sum of a money column that does not depend on the order of the partial sums.
+
+    Nulls are ignored (null when every value is null).  NaN and infinite amounts
+    count as in any sum of doubles.
+    """
+    exact, other = money_parts(c)
+    exact, other = F.sum(exact).cast("double"), F.sum(other)
+    return F.coalesce(exact + other, exact, other)
 
 
 def seeded_digest(key: str | Column, seed: int = 42) -> Column:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 CLOSERS = "\"')]}”’»"
 _CLOSERS_CLASS = "[" + "".join("\\" + c if c in "\"')]}" else c for c in CLOSERS) + "]"
 
+# Stands between sentences while a text is split; Unicode keeps it out of real text.
+_BREAK = "\uFDD0"
+
 # Characters that split off as their own token in a word tokenisation.
 _SPLIT_PUNCT = r"[;@#$%&?!()\[\]{}<>]"
 
@@ -26,7 +29,7 @@ def _java_escape(text: str) -> str:
 
 
 def sentence_boundary_pattern(abbreviations: Iterable[str]) -> str:
-    """Java regex matching the white space that ends a sentence.
+    """Java regex matching the end of a sentence (group 1) and the white space after it.
 
     A sentence ends after a run of ``.``, ``?`` or ``!`` plus any directly
     following closing quotes or brackets, when white space follows.  It does
@@ -34,7 +37,7 @@ def sentence_boundary_pattern(abbreviations: Iterable[str]) -> str:
     abbreviation, nor after an initial (one letter and a period).
     """
     abbrevs = sorted({a.lower() for a in abbreviations if a}, key=lambda a: (-len(a), a))
-    parts = [r"(?U)(?<=[.?!]" + _CLOSERS_CLASS + r"{0,16})"]
+    parts = [r"(?U)([.?!]" + _CLOSERS_CLASS + r"*+)"]
     if abbrevs:
         alternatives = "|".join(_java_escape(a) for a in abbrevs)
         parts.append(r"(?<!(?<!\S)(?i:" + alternatives + r"))")
@@ -50,7 +53,7 @@ def strip_space(c: Column) -> Column:
 
 def split_sentences(text: Column, pattern: str) -> Column:
     """Array of the sentences of ``text``: trimmed, empty pieces dropped."""
-    pieces = F.split(text, pattern, -1)
+    pieces = F.split(F.regexp_replace(text, pattern, "$1" + _BREAK), _BREAK, -1)
     return F.filter(F.transform(pieces, strip_space), lambda s: s != F.lit(""))
 
 
@@ -70,7 +73,7 @@ def treebank_padded(s: Column) -> Column:
         (r"([,:])(?![0-9])", " $1 "),
         (r"\.\.\.", " ... "),
         (_SPLIT_PUNCT, " $0 "),
-        (r"(?U)([^.])\.(" + _CLOSERS_CLASS + r"*)\s*$", "$1 . $2 "),
+        (r"(?U)([^.])\.((?:\s|" + _CLOSERS_CLASS + r")*+)$", "$1 . $2 "),
         (r"--", " -- "),
         (r'"', " '' "),
         (r"(?iU)([^\s'’])(['’](?:s|m|d|ll|re|ve)|n['’]t)(?=\s)", "$1 $2"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.config import checkpointed
+from vellum.functions.columns import MONEY_TYPE, money_parts
 from vellum.operators.enrich import broadcast_if_small
 
 _LOCAL_BITS = 33
@@ -90,29 +91,28 @@ def running_sum_within_groups(
     value: str,
     rank_col: str = "rank",
     total_col: str = "running_total",
-    scale: int = 2,
     summary_broadcast_rows: int | None = 1_000_000,
 ) -> DataFrame:
     """Row number and cumulative sum of ``value`` within ``group`` under ``order``.
 
-    The sum is exact (decimal with ``scale`` places), ignores nulls (null while
+    The sum is exact for decimal amounts, ignores nulls (null while
     every value so far is null) and is NaN from the first NaN on.  Inside a
     sorted partition the cumulative sums run per (partition, group), whose
     size is bounded by the partition; the carry from earlier partitions comes
     from the bounded summary table.
     """
     v = F.col(value)
-    dec = F.when(~F.isnan(v), v).try_cast(f"decimal(38,{scale})")
+    exact, other = money_parts(v)
     pos = _sorted_with_position(df, [F.col(group).asc_nulls_last(), *order]).withColumns(
         {
-            "_dec": dec,
-            "_isnan": F.isnan(v).cast("long"),
+            "_dec": exact,
+            "_other": F.coalesce(other, F.lit(0.0)),
             "_nonnull": v.isNotNull().cast("long"),
         }
     )
     extra = {
         "_sum": F.sum("_dec"),
-        "_nans": F.sum("_isnan"),
+        "_others": F.sum("_other"),
         "_nonnulls": F.sum("_nonnull"),
     }
     per = _group_offsets(pos, group, extra)
@@ -121,26 +121,22 @@ def running_sum_within_groups(
         "_pid",
         F.col(group).alias("_g"),
         (F.col("_poff") - F.col("_group_start")).alias("_base"),
-        F.coalesce(F.sum("_sum").over(earlier), F.lit(0).cast(f"decimal(38,{scale})")).alias("_carry_sum"),
-        F.coalesce(F.sum("_nans").over(earlier), F.lit(0)).alias("_carry_nans"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0).cast(MONEY_TYPE)).alias("_carry_sum"),
+        F.coalesce(F.sum("_others").over(earlier), F.lit(0.0)).alias("_carry_others"),
         F.coalesce(F.sum("_nonnulls").over(earlier), F.lit(0)).alias("_carry_nonnulls"),
     )
     per = broadcast_if_small(per, summary_broadcast_rows)
     cond = (pos["_pid"] == per["_pid"]) & pos[group].eqNullSafe(per["_g"])
     out = pos.join(per, cond, "inner").drop(per["_pid"])
     within = Window.partitionBy("_pid", group).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
-    cum_sum = F.coalesce(F.sum("_dec").over(within), F.lit(0).cast(f"decimal(38,{scale})")) + F.col("_carry_sum")
-    cum_nans = F.sum("_isnan").over(within) + F.col("_carry_nans")
+    cum_sum = F.coalesce(F.sum("_dec").over(within), F.lit(0).cast(MONEY_TYPE)) + F.col("_carry_sum")
+    cum_other = F.sum("_other").over(within) + F.col("_carry_others")
     cum_nonnull = F.sum("_nonnull").over(within) + F.col("_carry_nonnulls")
-    total = (
-        F.when(cum_nans > 0, F.lit(float("nan")))
-        .when(cum_nonnull == 0, F.lit(None).cast("double"))
-        .otherwise(cum_sum.cast("double"))
-    )
+    total = F.when(cum_nonnull > 0, cum_sum.cast("double") + cum_other)
     out = out.withColumns(
         {rank_col: (F.col("_base") + F.col("_local") + 1).cast("int"), total_col: total}
     )
-    return out.drop("_pid", "_local", "_g", "_base", "_dec", "_isnan", "_nonnull", "_carry_sum", "_carry_nans", "_carry_nonnulls")
+    return out.drop("_pid", "_local", "_g", "_base", "_dec", "_other", "_nonnull", "_carry_sum", "_carry_others", "_carry_nonnulls")
 
 
 def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

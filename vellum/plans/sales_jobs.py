@@ -4,8 +4,10 @@ and the repeatable incremental load."""
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +60,8 @@ def run_sales_etl(spark: SparkSession, base: str, target: str) -> SalesEtlResult
     The enriched rows are checkpointed once (to the cluster's checkpoint
     folder) and every report and the write read that durable copy, so the
     cleaning and the join run once and a lost executor never forces a
-    recomputation from the raw files.  Reports are returned lazily.
+    recomputation from the raw files.  Each report is written as a table of its
+    own under ``target``-reports.
     """
     use_utc(spark)
     purchases, products = read_purchases(spark, base), read_products(spark, base)
@@ -79,6 +82,10 @@ def run_sales_etl(spark: SparkSession, base: str, target: str) -> SalesEtlResult
         "invalid_rows": quality.invalid_rows(enriched),
         "orphan_rows": quality.orphan_rows(enriched, products),
     }
+    for name, report in out.items():
+        path = f"{target.rstrip('/')}-reports/{name}"
+        report.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.schema(report.schema).parquet(path)
     return SalesEtlResult(curated=curated, reports=out)
 
 
@@ -196,6 +203,16 @@ def _bucket(col: str = "order_id", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist; every other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class IncrementalPurchaseLoad:
     """Repeatable batch job that upserts newly landed purchases by order id.
 
@@ -233,10 +250,8 @@ class IncrementalPurchaseLoad:
         return f"{self.state_dir}/mark"
 
     def mark(self):
-        try:
-            rows = self.spark.read.json(self.mark_path).collect()
-        except Exception:
-            return None
+        stored = _if_present(lambda: self.spark.read.json(self.mark_path))
+        rows = stored.collect() if stored is not None else []
         return rows[0]["ingested_at_us"] if rows else None
 
     def _write_mark(self, micros: int) -> None:
@@ -246,10 +261,7 @@ class IncrementalPurchaseLoad:
         )
 
     def _stored(self, path: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return None
+        return _if_present(lambda: self.spark.read.schema(schema).parquet(path))
 
     def merge(self, landed: DataFrame, products: DataFrame) -> None:
         """Upsert ``landed`` raw purchase rows into the stored tables."""
@@ -261,10 +273,8 @@ class IncrementalPurchaseLoad:
 
     def _check_layout(self) -> None:
         """Record the bucket count on first use; refuse a different one later."""
-        try:
-            rows = self.spark.read.json(self.layout_path).collect()
-        except Exception:
-            rows = []
+        stored = _if_present(lambda: self.spark.read.json(self.layout_path))
+        rows = stored.collect() if stored is not None else []
         if rows:
             stored = int(rows[0]["buckets"])
             if stored != self.buckets:
@@ -309,7 +319,7 @@ class IncrementalPurchaseLoad:
         landed = purchases
         mark = self.mark()
         if mark is not None:
-            landed = landed.filter(F.unix_micros("ingested_at") >= F.lit(mark))
+            landed = landed.filter(F.col("ingested_at") >= F.timestamp_micros(F.lit(mark)))
         if until is not None:
             landed = landed.filter(F.col("ingested_at") < F.lit(until))
         # the arrival filter reaches the scan, so reading the window twice is cheap

@@ -8,7 +8,7 @@ report is stated over the same curated rows.
 # Exact money total: decimal sum of cents, NaN when any value is NaN.
 _MONEY_SUM = (
     "CASE WHEN bool_or(isnan({c})) THEN 'NaN'::DOUBLE "
-    "ELSE CAST(SUM(CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS DECIMAL(38,2))) AS DOUBLE) END"
+    "ELSE CAST(SUM(CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS DECIMAL(38,12))) AS DOUBLE) END"
 )
 
 
@@ -158,7 +158,7 @@ RUNNING_TOTAL_BY_COUNTRY_SQL = (
 , ranked AS (SELECT country, {_RANKED}, order_id, total_amount FROM enriched)
 SELECT country, rank_in_country, order_id, total_amount,
   CASE WHEN bool_or(isnan(total_amount)) OVER w THEN 'NaN'::DOUBLE
-       ELSE CAST(SUM(CAST(CASE WHEN NOT isnan(total_amount) THEN total_amount END AS DECIMAL(38,2))) OVER w AS DOUBLE)
+       ELSE CAST(SUM(CAST(CASE WHEN NOT isnan(total_amount) THEN total_amount END AS DECIMAL(38,12))) OVER w AS DOUBLE)
   END AS running_total
 FROM ranked
 WINDOW w AS (PARTITION BY country ORDER BY rank_in_country ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

@@ -60,6 +60,12 @@ def remaining_tokens(spark: SparkSession, base: str) -> DataFrame:
     return text.remove_stopwords(toks, resource(spark, base, "stop_words"))
 
 
+def stopword_table_query(spark: SparkSession, base: str, own: DataFrame | None = None) -> DataFrame:
+    """Stop words of every language in ``stop_words``, with the caller's ``(lang, word)`` rows if any."""
+    words = resource(spark, base, "stop_words").select("lang", "word")
+    return (words if own is None else words.unionByName(own.select("lang", "word"))).distinct()
+
+
 def remove_stopwords_query(spark: SparkSession, base: str) -> DataFrame:
     return remaining_tokens(spark, base).select("passage_id", "sent_idx", "tok_idx", "token")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vellum.functions.columns import MONEY_TYPE, money_parts
 from vellum.functions.columns import parse_utc_timestamp
 from vellum.plans.sales_jobs import IncrementalPurchaseLoad
 from vellum.sources.tables import PURCHASES_SCHEMA
@@ -119,28 +120,29 @@ def hourly_path(load: IncrementalPurchaseLoad) -> str:
 def refresh_hourly_partials(load: IncrementalPurchaseLoad, buckets: list[int]) -> None:
     """Recompute the exact hourly revenue partials of the given curated buckets.
 
-    Partials are stored per (bucket, country, hour) as decimal cents plus NaN,
-    non-null and row counts, so they add up exactly across buckets.  Every
+    Partials are stored per (bucket, country, hour) as exact sums, sums of NaN and
+    infinite amounts, non-null and row counts, so they add up exactly across buckets.  Every
     rewritten bucket also gets a marker row, so a bucket left without timed
     rows still replaces its old partials.
     """
     spark = load.spark
     curated = load.curated_with_bucket().where(F.col("bucket").isin(*buckets))
     v = F.col("total_amount")
+    exact, other = money_parts(v)
     partial = (
         curated.where(F.col("order_ts").isNotNull())
         .withColumn("hour", F.date_trunc("hour", "order_ts"))
         .groupBy("bucket", "country", "hour")
         .agg(
-            F.sum(F.when(~F.isnan(v), v).try_cast("decimal(38,2)")).alias("cents"),
-            F.count_if(F.isnan(v)).alias("nans"),
+            F.sum(exact).cast(MONEY_TYPE).alias("amount"),
+            F.sum(other).alias("other"),
             F.count(v).alias("nonnull"),
             F.count(F.lit(1)).alias("orders"),
         )
     )
     markers = spark.createDataFrame(
-        [(b, None, None, None, 0, 0, 0) for b in buckets],
-        "bucket int, country string, hour timestamp, cents decimal(38,2), nans long, nonnull long, orders long",
+        [(b, None, None, None, None, 0, 0) for b in buckets],
+        "bucket int, country string, hour timestamp, amount decimal(38,12), other double, nonnull long, orders long",
     )
     partial.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
@@ -149,14 +151,10 @@ def refresh_hourly_partials(load: IncrementalPurchaseLoad, buckets: list[int]) -
 
 def read_hourly_revenue(load: IncrementalPurchaseLoad) -> DataFrame:
     """Revenue and orders per (country, hour) from the stored partials."""
-    schema = "country string, hour timestamp, cents decimal(38,2), nans long, nonnull long, orders long, bucket int"
+    schema = "country string, hour timestamp, amount decimal(38,12), other double, nonnull long, orders long, bucket int"
     parts = load.spark.read.schema(schema).parquet(hourly_path(load)).where(F.col("hour").isNotNull())
     agg = parts.groupBy("country", "hour").agg(
-        F.sum("cents").alias("cents"), F.sum("nans").alias("nans"), F.sum("nonnull").alias("nonnull"), F.sum("orders").alias("orders")
-    )
-    revenue = (
-        F.when(F.col("nans") > 0, F.lit(float("nan")))
-        .when(F.col("nonnull") == 0, F.lit(None).cast("double"))
-        .otherwise(F.col("cents").cast("double"))
+        F.sum("amount").cast("double").alias("amount"), F.sum("other").alias("other"), F.sum("nonnull").alias("nonnull"), F.sum("orders").alias("orders")
     )
+    revenue = F.coalesce(F.col("amount") + F.col("other"), "amount", "other")
     return agg.select("country", "hour", revenue.alias("revenue"), F.col("orders").cast("long").alias("orders"))
