@@ -91,7 +91,7 @@ class SegmentModel:
     def word_scores(self, data: np.ndarray, words: Words) -> np.ndarray:
         """The logarithm of each word's probability in each language; distinct words are scored once."""
         hashes, first, inverse = distinct(words.hashes)
-        if self.known.size + len(hashes) > 1_000_000:
+        if self.known.size + len(hashes) > 400_000:
             self.known = Numbering()
         new = np.flatnonzero(self.known.find(hashes) < 0)
         if len(new):

@@ -67,7 +67,7 @@ class PieceIds:
     pieces the memory starts afresh, which bounds it and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 800_000):
         self.encode, self.limit = encode, limit
         self._forget()
 
