@@ -134,16 +134,21 @@ class SegmentModel:
         return counts
 
 
-def fit(labelled: DataFrame, vocabulary: list[bytes], text: str = "text", label: str = "lang", rows_per_language: int = 1500, rounds: int = 2) -> SegmentModel:
+def fit(labelled: DataFrame, vocabulary: list[bytes], text: str = "text", label: str = "lang", key: str = "doc_id", rows_per_language: int = 1500, rounds: int = 2) -> SegmentModel:
     """Learn piece probabilities from at most ``rows_per_language`` texts of each language.
 
     The texts are those with the lowest hashes, so the choice is the same on every run.
+    Only about twice as many are ranked, however many there are.
     Each round sums expected piece counts on the executors; the sums are as large as
     the vocabulary.
     """
-    rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
-    rows = rows.withColumn("place", place).where(F.col("place") <= rows_per_language).drop("place").persist()
+    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    rows = known.select(F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(key, text).alias("hash"))
+    sizes = rows.groupBy("label").agg(F.count("label").alias("n"))
+    low = F.pmod("hash", F.lit(1 << 40)) < F.lit(2.0 * rows_per_language * (1 << 40)) / F.col("n")
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.pmod("hash", F.lit(1 << 40)), "text"))
+    ranked = rows.join(F.broadcast(sizes), "label").where(low).withColumn("place", place)
+    rows = ranked.where(F.col("place") <= rows_per_language).select("label", "text").persist()
     languages = sorted(r["label"] for r in rows.select("label").distinct().collect())
     sizes = np.array([len(p) for p in vocabulary] + [0.0])
     start = np.where(sizes > 0, 0.02 ** np.minimum(sizes, 3) / len(sizes), 0)[:, None]
