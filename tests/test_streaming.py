@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, spark_rows
@@ -30,14 +31,14 @@ def test_curation_restart(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, state, ck = f"{root}/landing", f"{root}/state", f"{root}/ck"
     first.coalesce(1).write.mode("append").parquet(landing)
-    ps.start_curation(spark, landing, products, state, ck, files_per_trigger=1, hourly=True).awaitTermination()
+    ps.start_curation(spark, landing, state, ck, files_per_trigger=1).awaitTermination()
     second.coalesce(1).write.mode("append").parquet(landing)
     first.coalesce(1).write.mode("append").parquet(landing)
-    ps.start_curation(spark, landing, products, state, ck, files_per_trigger=1, hourly=True).awaitTermination()
+    ps.start_curation(spark, landing, state, ck, files_per_trigger=1).awaitTermination()
     load = IncrementalPurchaseLoad(spark, state)
     want = enrich_purchases(cleaning.clean_purchases(first.unionByName(second)), cleaning.clean_products(products))
-    assert_same_rows(spark_rows(load.curated()), spark_rows(want))
-    hourly = ps.read_hourly_revenue(load)
+    assert_same_rows(spark_rows(load.curated(products)), spark_rows(want))
+    hourly = ps.hourly_revenue(load.curated(products))
     assert hourly.agg(F.sum("orders")).first()[0] == want.count()
 
 
@@ -53,14 +54,30 @@ def test_quality_monitor_restart(spark):
     assert sum(got.values()) == 14
 
 
-def test_bucket_layout_is_fixed(spark):
-    import pytest
-
+def test_load_survives_stops(spark):
     products = spark.createDataFrame([("p1", "Desk", "Home", "2020-01-01")], "product_id string, product_name string, category string, launch_date string")
-    rows = spark.createDataFrame(rows_at(range(0, 3)), PURCHASES_SCHEMA)
-    state = tempfile.mkdtemp(prefix="layout-") + "/state"
-    IncrementalPurchaseLoad(spark, state, buckets=8).merge(rows, products)
-    with pytest.raises(ValueError):
-        IncrementalPurchaseLoad(spark, state, buckets=16).merge(rows, products)
-    IncrementalPurchaseLoad(spark, state, buckets=8).merge(rows, products)
-    assert IncrementalPurchaseLoad(spark, state, buckets=8).curated().count() == 3
+    rows = spark.createDataFrame(rows_at(range(0, 12)), PURCHASES_SCHEMA)
+    want = spark_rows(enrich_purchases(cleaning.clean_purchases(rows), cleaning.clean_products(products)))
+    load = IncrementalPurchaseLoad(spark, tempfile.mkdtemp(prefix="load-") + "/state")
+    assert load.mark() is None and load.curated(products).count() == 0
+    load.run(rows, until=T0 + dt.timedelta(hours=5))
+    before = load.mark()
+    # a run that stopped after storing part of its rows, without a mark
+    load.merge(rows.where(F.col("quantity").isin(7, 9)))
+    assert load.mark() == before
+    load.run(rows)
+    assert_same_rows(spark_rows(load.curated(products)), want)
+    compact = load.compact_to(tempfile.mkdtemp(prefix="load-") + "/compact")
+    assert compact.mark() == load.mark()
+    assert spark.read.parquet(compact.versions_path).count() == 5
+    compact.run(rows)
+    assert_same_rows(spark_rows(compact.curated(products)), want)
+
+
+def test_unreadable_versions_raise(spark):
+    load = IncrementalPurchaseLoad(spark, tempfile.mkdtemp(prefix="load-") + "/state")
+    load.merge(spark.createDataFrame(rows_at(range(3)), PURCHASES_SCHEMA))
+    with open(f"{load.versions_path}/part-broken.parquet", "w") as f:
+        f.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        load.current().collect()

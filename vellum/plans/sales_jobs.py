@@ -3,7 +3,6 @@ and the repeatable incremental load."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -196,13 +195,6 @@ def scan_jdbc_by_range(
 
 # ---- incremental load ------------------------------------------------------
 
-BUCKETS = 64
-
-
-def _bucket(col: str = "order_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What ``read`` returns, or None if its path does not exist; every other error is raised."""
     try:
@@ -213,108 +205,50 @@ def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
+VERSIONS_SCHEMA = T.StructType([f for f in CURATED_SCHEMA.fields if f.name in cleaning.CLEAN_PURCHASE_COLUMNS])
+
+
 class IncrementalPurchaseLoad:
-    """Repeatable batch job that upserts newly landed purchases by order id.
+    """Repeatable batch job that keeps one current row per order as purchases land.
 
     Layout under ``state_dir``:
 
-    * ``current/`` holds one cleaned purchase row per order id, stored in
-      directories by ``bucket = xxhash64(order_id) mod buckets``;
-    * ``curated/`` holds the enriched rows of those orders, bucketed alike;
-    * ``mark.json`` holds the largest ``ingested_at`` of the last completed run.
-
-    A run reads rows landed at or after the mark, merges them with the stored
-    rows of the buckets they touch under the survivor rule of
-    :func:`vellum.operators.cleaning.survivor_order`, and rewrites only those
-    buckets (dynamic partition overwrite).  The survivor rule is a total
-    order, so the merge is idempotent: a run that stops midway and is started
-    again, or rows seen twice, give the same table, and no row is dropped
-    however late it lands.  The mark is written last.
+    * ``versions/`` holds the cleaned rows of every run;
+    * ``marks/`` holds the largest ``ingested_at`` of each completed run.
+
+    Runs only ever add files, so a run that stops midway cannot damage what is
+    stored.  The current version of an order is chosen when the table is read,
+    under :func:`vellum.operators.cleaning.survivor_order`.  That is a total order
+    on row values, so rows added twice change nothing, and late rows are never
+    dropped.  A run's mark is written last; without it the next run adds the same
+    rows again.  :meth:`compact_to` starts a new folder with the current rows alone.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.buckets = buckets
 
     @property
-    def current_path(self) -> str:
-        return f"{self.state_dir}/current"
+    def versions_path(self) -> str:
+        return f"{self.state_dir}/versions"
 
     @property
-    def curated_path(self) -> str:
-        return f"{self.state_dir}/curated"
+    def marks_path(self) -> str:
+        return f"{self.state_dir}/marks"
 
-    @property
-    def mark_path(self) -> str:
-        return f"{self.state_dir}/mark"
-
-    def mark(self):
-        stored = _if_present(lambda: self.spark.read.json(self.mark_path))
-        rows = stored.collect() if stored is not None else []
-        return rows[0]["ingested_at_us"] if rows else None
+    def mark(self) -> int | None:
+        """Arrival time, in microseconds, up to which completed runs have read."""
+        marks = _if_present(lambda: self.spark.read.schema("ingested_at_us long").parquet(self.marks_path))
+        return None if marks is None else marks.agg(F.max("ingested_at_us")).first()[0]
 
-    def _write_mark(self, micros: int) -> None:
-        payload = json.dumps({"ingested_at_us": int(micros)})
-        self.spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self.mark_path
-        )
+    def _add_mark(self, micros: int) -> None:
+        self.spark.range(1).select(F.lit(micros).cast("long").alias("ingested_at_us")).write.mode("append").parquet(self.marks_path)
 
-    def _stored(self, path: str, schema: T.StructType) -> DataFrame | None:
-        return _if_present(lambda: self.spark.read.schema(schema).parquet(path))
+    def merge(self, landed: DataFrame) -> None:
+        """Add ``landed`` raw purchase rows to the stored versions."""
+        cleaning.standardize_purchases(landed).write.mode("append").parquet(self.versions_path)
 
-    def merge(self, landed: DataFrame, products: DataFrame) -> None:
-        """Upsert ``landed`` raw purchase rows into the stored tables."""
-        self.merge_returning_buckets(landed, products)
-
-    @property
-    def layout_path(self) -> str:
-        return f"{self.state_dir}/layout"
-
-    def _check_layout(self) -> None:
-        """Record the bucket count on first use; refuse a different one later."""
-        stored = _if_present(lambda: self.spark.read.json(self.layout_path))
-        rows = stored.collect() if stored is not None else []
-        if rows:
-            stored = int(rows[0]["buckets"])
-            if stored != self.buckets:
-                raise ValueError(f"state folder uses {stored} buckets, not {self.buckets}")
-            return
-        payload = json.dumps({"buckets": self.buckets})
-        self.spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(self.layout_path)
-
-    def merge_returning_buckets(self, landed: DataFrame, products: DataFrame) -> list[int]:
-        """Upsert ``landed`` rows; returns the buckets that were rewritten."""
-        self._check_layout()
-        new = cleaning.standardize_purchases(landed).withColumn("bucket", _bucket(buckets=self.buckets))
-        new = checkpointed(new)
-        touched_ids = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        if not touched_ids:
-            return []
-        current_schema = T.StructType(
-            list(T.StructType([f for f in CURATED_SCHEMA.fields if f.name in cleaning.CLEAN_PURCHASE_COLUMNS]).fields)
-            + [T.StructField("bucket", T.IntegerType())]
-        )
-        stored = self._stored(self.current_path, current_schema)
-        rows = new.select(*cleaning.CLEAN_PURCHASE_COLUMNS, "bucket")
-        if stored is not None:
-            old = stored.where(F.col("bucket").isin(*touched_ids))
-            rows = rows.unionByName(old.select(*cleaning.CLEAN_PURCHASE_COLUMNS, "bucket"))
-        merged = cleaning.keep_one_per_key(rows, "order_id", cleaning.survivor_order())
-        merged = checkpointed(merged)
-        # only the touched bucket directories are replaced; the mode is set on
-        # the writer because a streaming micro-batch runs in its own session
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            self.current_path
-        )
-        curated = enrich_purchases(merged.drop("bucket"), cleaning.clean_products(products))
-        curated = curated.withColumn("bucket", _bucket(buckets=self.buckets))
-        curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            self.curated_path
-        )
-        return touched_ids
-
-    def run(self, purchases: DataFrame, products: DataFrame, until=None) -> None:
+    def run(self, purchases: DataFrame, until=None) -> None:
         """Process rows landed since the mark (and, if given, before ``until``)."""
         landed = purchases
         mark = self.mark()
@@ -326,16 +260,25 @@ class IncrementalPurchaseLoad:
         top = landed.agg(F.max(F.unix_micros("ingested_at")).alias("m")).first()["m"]
         if top is None:
             return
-        self.merge(landed, products)
-        self._write_mark(top)
-
-    def curated_with_bucket(self) -> DataFrame:
-        schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-        stored = self._stored(self.curated_path, schema)
-        if stored is None:
-            return self.spark.createDataFrame([], schema)
-        return stored
-
-    def curated(self) -> DataFrame:
-        """The curated table: one current version of every order, enriched."""
-        return self.curated_with_bucket().select(*CURATED_COLUMNS)
+        self.merge(landed)
+        self._add_mark(top)
+
+    def current(self) -> DataFrame:
+        """The current version of every order, cleaned."""
+        versions = _if_present(lambda: self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path))
+        if versions is None:
+            versions = self.spark.createDataFrame([], VERSIONS_SCHEMA)
+        return cleaning.keep_one_per_key(versions.select(*cleaning.CLEAN_PURCHASE_COLUMNS), "order_id", cleaning.survivor_order())
+
+    def curated(self, products: DataFrame) -> DataFrame:
+        """The curated table: the current version of every order with its product."""
+        return enrich_purchases(self.current(), cleaning.clean_products(products))
+
+    def compact_to(self, state_dir: str) -> IncrementalPurchaseLoad:
+        """A load in a new folder that holds the current rows and the mark; this one stays as it is."""
+        other = IncrementalPurchaseLoad(self.spark, state_dir)
+        self.current().write.parquet(other.versions_path)
+        mark = self.mark()
+        if mark is not None:
+            other._add_mark(mark)
+        return other

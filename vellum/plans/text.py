@@ -87,6 +87,13 @@ def snowball_stems_query(spark: SparkSession, base: str) -> DataFrame:
     return wordforms.stem_table(wordforms.vocabulary(review_alpha_tokens(spark, base)), "snowball")
 
 
+def snowball_exceptions_coverage_query(spark: SparkSession, base: str) -> DataFrame:
+    """Snowball stem of every entry of the word list, which holds the words that the stemmer treats apart."""
+    words = resource(spark, base, "word_forms").select("word_id", "word")
+    stems = wordforms.stem_table(wordforms.vocabulary(words, "word"), "snowball")
+    return words.join(stems.withColumnRenamed("token", "word"), "word", "left").select("word_id", "word", "stem")
+
+
 def stem_comparison_query(spark: SparkSession, base: str) -> DataFrame:
     return wordforms.stem_comparison(review_alpha_tokens(spark, base))
 

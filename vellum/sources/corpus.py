@@ -31,5 +31,5 @@ def reviews(spark: SparkSession, base: str) -> DataFrame:
 
 def resource(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A fixed resource table: stop_words, lexicon, lemma_exceptions, gazetteer,
-    abbreviations, subword_vocab or tagged_tokens."""
+    abbreviations, subword_vocab, tagged_tokens, tagged_passages or word_forms."""
     return read_table(spark, base, name)

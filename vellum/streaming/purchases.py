@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vellum.functions.columns import MONEY_TYPE, money_parts
 from vellum.functions.columns import parse_utc_timestamp
+from vellum.operators.reports import revenue_by
 from vellum.plans.sales_jobs import IncrementalPurchaseLoad
 from vellum.sources.tables import PURCHASES_SCHEMA
 
@@ -79,82 +79,19 @@ def read_quality_monitor(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_curation(
-    spark: SparkSession,
-    landing: str,
-    products: DataFrame,
-    state_dir: str,
-    checkpoint: str,
-    files_per_trigger: int | None = None,
-    available_now: bool = True,
-    hourly: bool = False,
-    buckets: int | None = None,
+    spark: SparkSession, landing: str, state_dir: str, checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert every micro-batch into the curated table under ``state_dir``.
-
-    Each batch is merged by :class:`vellum.plans.sales_jobs.IncrementalPurchaseLoad`
-    (bucketed copy-on-write under the survivor rule), which is idempotent, so
-    a replayed batch changes nothing.  With ``hourly=True`` the per-bucket
-    hourly revenue partials of the rewritten buckets are refreshed too.
-    ``buckets`` sets the bucket count of a new state folder; it must stay the
-    same for the life of the folder.
-    """
-    load = IncrementalPurchaseLoad(spark, state_dir) if buckets is None else IncrementalPurchaseLoad(spark, state_dir, buckets)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = load.merge_returning_buckets(batch, products)
-        if hourly and touched:
-            refresh_hourly_partials(load, touched)
-
-    writer = (
-        purchase_stream(spark, landing, files_per_trigger)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-    )
-    return _run(writer, available_now)
-
-
-def hourly_path(load: IncrementalPurchaseLoad) -> str:
-    return f"{load.state_dir}/hourly_partials"
+    """Add every micro-batch to the :class:`vellum.plans.sales_jobs.IncrementalPurchaseLoad` in ``state_dir``.
 
-
-def refresh_hourly_partials(load: IncrementalPurchaseLoad, buckets: list[int]) -> None:
-    """Recompute the exact hourly revenue partials of the given curated buckets.
-
-    Partials are stored per (bucket, country, hour) as exact sums, sums of NaN and
-    infinite amounts, non-null and row counts, so they add up exactly across buckets.  Every
-    rewritten bucket also gets a marker row, so a bucket left without timed
-    rows still replaces its old partials.
+    A replayed batch changes nothing.  The load's ``curated`` gives the table at any time.
     """
-    spark = load.spark
-    curated = load.curated_with_bucket().where(F.col("bucket").isin(*buckets))
-    v = F.col("total_amount")
-    exact, other = money_parts(v)
-    partial = (
-        curated.where(F.col("order_ts").isNotNull())
-        .withColumn("hour", F.date_trunc("hour", "order_ts"))
-        .groupBy("bucket", "country", "hour")
-        .agg(
-            F.sum(exact).cast(MONEY_TYPE).alias("amount"),
-            F.sum(other).alias("other"),
-            F.count(v).alias("nonnull"),
-            F.count(F.lit(1)).alias("orders"),
-        )
-    )
-    markers = spark.createDataFrame(
-        [(b, None, None, None, None, 0, 0) for b in buckets],
-        "bucket int, country string, hour timestamp, amount decimal(38,12), other double, nonnull long, orders long",
-    )
-    partial.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(hourly_path(load))
+    load = IncrementalPurchaseLoad(spark, state_dir)
+    stream = purchase_stream(spark, landing, files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, batch_id: load.merge(batch))
+    return _run(writer, available_now)
 
 
-def read_hourly_revenue(load: IncrementalPurchaseLoad) -> DataFrame:
-    """Revenue and orders per (country, hour) from the stored partials."""
-    schema = "country string, hour timestamp, amount decimal(38,12), other double, nonnull long, orders long, bucket int"
-    parts = load.spark.read.schema(schema).parquet(hourly_path(load)).where(F.col("hour").isNotNull())
-    agg = parts.groupBy("country", "hour").agg(
-        F.sum("amount").cast("double").alias("amount"), F.sum("other").alias("other"), F.sum("nonnull").alias("nonnull"), F.sum("orders").alias("orders")
-    )
-    revenue = F.coalesce(F.col("amount") + F.col("other"), "amount", "other")
-    return agg.select("country", "hour", revenue.alias("revenue"), F.col("orders").cast("long").alias("orders"))
+def hourly_revenue(curated: DataFrame) -> DataFrame:
+    """Revenue and orders per country and hour of order time; rows without an order time are left out."""
+    timed = curated.where(F.col("order_ts").isNotNull()).withColumn("hour", F.date_trunc("hour", "order_ts"))
+    return revenue_by(timed, "country", "hour")
