@@ -83,6 +83,7 @@ def clean_text(
     Null text gives null; text with no token left gives ``''``.  The stop-word
     list and the lemma lookup are resource-sized and broadcast after a size
     check; tokens are regrouped per document, at most one document long.
+    Nothing is shuffled for that if ``docs`` is partitioned by its id.
     """
     base = docs.select(id_col, text_col)
     toks = text.alpha_token_table(base, abbreviations, id_col, text_col)

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vellum.config import checkpointed
 from vellum.operators.enrich import fits_in_rows
-from vellum.operators.ordering import global_index
+from vellum.operators.ordering import global_index, rank_within_groups
 
 # Special pieces and their ids in a word-piece vocabulary.
 PAD, UNK, CLS, SEP, MASK = "[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"
@@ -117,16 +118,21 @@ def subword_encode(docs: DataFrame, vocab: DataFrame, text_col: str = "clean_tex
     return with_ids.withColumn("attention_mask", mask)
 
 
-def pad_batches(encoded: DataFrame, batch_size: int = 8, order_col: str = "review_id") -> DataFrame:
+def pad_batches(encoded: DataFrame, batch_size: int = 8, order_col: str = "review_id", within: str | None = None) -> DataFrame:
     """Group rows into batches of ``batch_size`` and pad each to its longest sequence.
 
     Rows are numbered densely in ``order_col`` order (a balanced global
     sort), so every batch but the last is full.  Padding uses id 0 and mask 0.
+    With ``within``, no batch mixes values of that column, each value has its
+    own batches from 0, and at most one of them is not full.
     """
     rows = encoded.where(F.col("input_ids").isNotNull())
-    indexed = global_index(rows, [F.col(order_col)], "_i")
+    if within:
+        indexed = rank_within_groups(rows, within, [F.col(order_col)], "_i").withColumn("_i", F.col("_i") - 1)
+    else:
+        indexed = global_index(rows, [F.col(order_col)], "_i")
     batched = indexed.withColumn("batch_id", F.floor(F.col("_i") / batch_size).cast("long"))
-    longest = F.max(F.size("input_ids")).over(Window.partitionBy("batch_id"))
+    longest = F.max(F.size("input_ids")).over(Window.partitionBy("batch_id", *([within] if within else [])))
     staged = batched.withColumn("_len", longest).withColumn("_pad", F.col("_len") - F.size("input_ids"))
     ids = F.concat("input_ids", F.array_repeat(F.lit(0), F.col("_pad")))
     mask = F.concat("attention_mask", F.array_repeat(F.lit(0), F.col("_pad")))
@@ -134,20 +140,22 @@ def pad_batches(encoded: DataFrame, batch_size: int = 8, order_col: str = "revie
     return staged.select(*cols, "batch_id", ids.alias("input_ids"), mask.alias("attention_mask"))
 
 
-def build_vocab(corpus: DataFrame, size: int = 8000, text_col: str = "clean_text", max_piece: int = 16) -> DataFrame:
+def build_vocab(corpus: DataFrame, size: int = 8000, text_col: str = "clean_text") -> DataFrame:
     """Learn a word-piece vocabulary of ``size`` pieces from a cleaned corpus.
 
     Words are counted (map-side combined); every prefix of a word and every
     later substring (as a ``##`` continuation piece) scores the word's count.
     All single characters are kept so any word can be covered; the remaining
     places go to the highest-scoring pieces (ties by piece).  Special pieces
-    take their usual ids and the rest are numbered from 104 by score.
+    take their usual ids and the rest are numbered from 104 by score.  Words
+    of more than ``MAX_WORD_CHARS`` are always encoded as unknown, so they
+    have no pieces.
     """
-    words = corpus.select(F.explode(F.split(F.col(text_col), " ")).alias("w")).where(F.length("w") > 0)
-    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
+    words = corpus.select(F.explode(F.split(F.col(text_col), " ")).alias("w")).where(F.length("w").between(1, MAX_WORD_CHARS))
+    counts = checkpointed(words.groupBy("w").agg(F.count(F.lit(1)).alias("n")))
     starts = F.sequence(F.lit(1), F.length("w"))
     spans = counts.select("w", "n", F.explode(starts).alias("s"))
-    spans = spans.select("w", "n", "s", F.explode(F.sequence(F.lit(1), F.least(F.length("w") - F.col("s") + 1, F.lit(max_piece)))).alias("l"))
+    spans = spans.select("w", "n", "s", F.explode(F.sequence(F.lit(1), F.length("w") - F.col("s") + 1)).alias("l"))
     piece = F.when(F.col("s") == 1, F.substring("w", F.col("s"), F.col("l"))).otherwise(
         F.concat(F.lit("##"), F.substring("w", F.col("s"), F.col("l")))
     )

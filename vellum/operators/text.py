@@ -123,13 +123,18 @@ def rejoin_tokens(sentences: DataFrame, tokens: DataFrame, id_col: str = "passag
     """One row per sentence: its remaining tokens in order, joined by single spaces.
 
     The tokens of a sentence are gathered by ``(id, sent_idx)``, which is at
-    most one document long; a sentence with no token left gives ``''``.
+    most one document long; a sentence with no token left gives ``''``.  Each
+    sentence adds a row without a token, so one grouping finds the empty ones
+    too; it needs no shuffle if both tables are partitioned by the id.
     """
     keys = [id_col, "sent_idx"]
-    gathered = tokens.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("tok_idx", "token"))).alias("_t"))
-    joined = sentences.select(*keys).join(gathered, keys, "left")
-    text = F.coalesce(F.array_join(F.transform("_t", lambda x: x["token"]), " "), F.lit(""))
-    return joined.select(*keys, text.alias("text"))
+    placed = tokens.select(*keys, F.struct("tok_idx", "token").alias("_t"))
+    marks = sentences.select(*keys, F.lit(None).cast(placed.schema["_t"].dataType).alias("_t"))
+    gathered = marks.unionByName(placed).groupBy(*keys).agg(
+        F.array_sort(F.collect_list("_t")).alias("_tokens"), F.count_if(F.col("_t").isNull()).alias("_marks")
+    )
+    text = F.array_join(F.transform("_tokens", lambda x: x["token"]), " ")
+    return gathered.where("_marks > 0").select(*keys, text.alias("text"))
 
 
 def vocabulary_counts(tokens: DataFrame, id_col: str = "passage_id", lang_col: str = "lang") -> DataFrame:

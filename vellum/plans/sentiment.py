@@ -45,7 +45,7 @@ def label_balance_query(spark: SparkSession, base: str) -> DataFrame:
 
 def cleaned_reviews(spark: SparkSession, base: str, docs: DataFrame | None = None) -> DataFrame:
     """``(review_id, clean_text)`` for ``docs`` (all reviews by default)."""
-    docs = reviews(spark, base) if docs is None else docs
+    docs = reviews(spark, base, by_id=True) if docs is None else docs
     return classify.clean_text(
         docs,
         abbreviation_list(resource(spark, base, "abbreviations")),
@@ -65,7 +65,7 @@ def _with_clean(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
 
 
 def subword_encode_query(spark: SparkSession, base: str) -> DataFrame:
-    docs = reviews(spark, base).select("review_id", "label", "text")
+    docs = reviews(spark, base, by_id=True).select("review_id", "label", "text")
     cleaned = _with_clean(spark, base, docs)
     enc = encoding.subword_encode(cleaned, resource(spark, base, "subword_vocab"))
     return enc.select("review_id", "label", "input_ids", "attention_mask")
@@ -81,7 +81,7 @@ def build_subword_vocab_query(spark: SparkSession, base: str, size: int = 8000)
 
 
 def review_length_profile_query(spark: SparkSession, base: str) -> DataFrame:
-    docs = reviews(spark, base).select("review_id", "split", "text", "label")
+    docs = reviews(spark, base, by_id=True).select("review_id", "split", "text", "label")
     cleaned = _with_clean(spark, base, docs)
     enc = encoding.subword_encode(cleaned, resource(spark, base, "subword_vocab"))
     words = F.when(F.col("clean_text") == "", F.lit(0)).otherwise(F.size(F.split("clean_text", " ")))
@@ -102,7 +102,7 @@ def review_length_profile_query(spark: SparkSession, base: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, base: str) -> DataFrame:
     """Labelled splits with their cleaned text, checkpointed for repeated fits."""
-    splits = labelled_review_splits_query(spark, base)
+    splits = classify.labelled_splits(reviews(spark, base, by_id=True))
     return checkpointed(_with_clean(spark, base, splits))
 
 
@@ -169,7 +169,7 @@ def decode_scores_query(spark: SparkSession, base: str) -> DataFrame:
 
 def test_predictions(spark: SparkSession, base: str, model: PipelineModel | None = None) -> DataFrame:
     model = model or saved_model(spark, base)
-    test = labelled_review_splits_query(spark, base).where(F.col("split") == "test")
+    test = classify.labelled_splits(reviews(spark, base, by_id=True)).where(F.col("split") == "test")
     scored = classify.score(model, _with_clean(spark, base, test.select("review_id", "label", "text")).drop("text"))
     return classify.decode(scored)
 
@@ -221,7 +221,7 @@ def sentiment_training_job(spark: SparkSession, base: str, out_dir: str | None =
     out_dir = out_dir or fresh_work_path(spark, "sentiment-job")
     rows = training_rows(spark, base)
     enc = encoding.subword_encode(rows, resource(spark, base, "subword_vocab"))
-    padded = encoding.pad_batches(enc.select("review_id", "split", "label", "input_ids", "attention_mask"))
+    padded = encoding.pad_batches(enc.select("review_id", "split", "label", "input_ids", "attention_mask"), within="split")
     padded.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/padded_batches")
     select_model(spark, base, path=model_path(spark, base))
     model = PipelineModel.load(model_path(spark, base))

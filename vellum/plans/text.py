@@ -18,8 +18,8 @@ def abbreviations_of(spark: SparkSession, base: str) -> list[str]:
     return text.abbreviation_list(resource(spark, base, "abbreviations"))
 
 
-def passage_word_tokens(spark: SparkSession, base: str, keep_lang: bool = False) -> DataFrame:
-    docs = passages(spark, base)
+def passage_word_tokens(spark: SparkSession, base: str, keep_lang: bool = False, by_id: bool = False) -> DataFrame:
+    docs = passages(spark, base, by_id)
     if keep_lang:
         docs = docs.withColumn("lang", text.normalized_lang("lang"))
         return text.word_token_table(docs, abbreviations_of(spark, base), keep=("lang",))
@@ -54,9 +54,9 @@ def alpha_tokens_query(spark: SparkSession, base: str) -> DataFrame:
     return review_alpha_tokens(spark, base)
 
 
-def remaining_tokens(spark: SparkSession, base: str) -> DataFrame:
+def remaining_tokens(spark: SparkSession, base: str, by_id: bool = False) -> DataFrame:
     """Passage tokens without the stop words of the passage's language, with lang."""
-    toks = passage_word_tokens(spark, base, keep_lang=True)
+    toks = passage_word_tokens(spark, base, keep_lang=True, by_id=by_id)
     return text.remove_stopwords(toks, resource(spark, base, "stop_words"))
 
 
@@ -71,8 +71,12 @@ def remove_stopwords_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejoin_tokens_query(spark: SparkSession, base: str) -> DataFrame:
-    sentences = sentence_split_query(spark, base)
-    return text.rejoin_tokens(sentences, remove_stopwords_query(spark, base))
+    return text.rejoin_tokens(_whole_passage_sentences(spark, base), remaining_tokens(spark, base, by_id=True))
+
+
+def _whole_passage_sentences(spark: SparkSession, base: str) -> DataFrame:
+    """Sentences partitioned by passage, as tokens that are put together again are."""
+    return text.sentence_table(passages(spark, base, by_id=True), abbreviations_of(spark, base))
 
 
 def vocabulary_counts_query(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +115,7 @@ def regex_stems_query(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_sentences_query(spark: SparkSession, base: str, method: str = "porter") -> DataFrame:
     """Per sentence: stop words removed, tokens reduced by ``method``, rejoined."""
-    remaining = remove_stopwords_query(spark, base)
+    remaining = remaining_tokens(spark, base, by_id=True)
     reduced = wordforms.reduce_tokens(
         remaining,
         method,
@@ -120,7 +124,7 @@ def normalize_sentences_query(spark: SparkSession, base: str, method: str = "por
         pos="v",
     )
     reduced = reduced.select("passage_id", "sent_idx", "tok_idx", F.col("form").alias("token"))
-    return text.rejoin_tokens(sentence_split_query(spark, base), reduced)
+    return text.rejoin_tokens(_whole_passage_sentences(spark, base), reduced)
 
 
 def review_text_stats(batch):

@@ -7,26 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from vellum.sources.tables import read_table
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan over the cluster when it arrives in too few partitions.
 
     A small table stored as one Parquet row group is read by a single task;
     text work is CPU-heavy per row, so such a scan is repartitioned to the
     default parallelism.  Large inputs already arrive in many splits and are
     left untouched (no extra shuffle).
+
+    With ``key``, rows are always partitioned by it.  Jobs that take documents
+    apart and put them together again ask for that: whole documents are then
+    shuffled once, and their tokens not at all.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    target = df.sparkSession.sparkContext.defaultParallelism
+    few = df.rdd.getNumPartitions() < target
+    if key:
+        return df.repartition(target, key) if few else df.repartition(key)
+    return df.repartition(target) if few else df
 
 
-def passages(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "passages"))
+def passages(spark: SparkSession, base: str, by_id: bool = False) -> DataFrame:
+    return spread(read_table(spark, base, "passages"), "passage_id" if by_id else None)
 
 
-def reviews(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read_table(spark, base, "reviews"))
+def reviews(spark: SparkSession, base: str, by_id: bool = False) -> DataFrame:
+    return spread(read_table(spark, base, "reviews"), "review_id" if by_id else None)
 
 
 def resource(spark: SparkSession, base: str, name: str) -> DataFrame:
