@@ -27,6 +27,7 @@ SAMPLE_ROWS = 20_000
 CELL_ROWS = 1_000
 MOST_CELLS = 2_000
 BLOCK_ROWS = 1_500
+VISITOR_ROWS = 3_000
 MARGIN = 0.15
 
 
@@ -81,17 +82,25 @@ def _place(vectors: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
 
 
 def _compare(least: float):
+    """Links within one block of a cell, or between two blocks; visitors are never compared with each other."""
+
     def run(table: pa.Table) -> pa.Table:
-        nodes, copies, home, block = (table.column(c).to_numpy() for c in ("node", "copies", "home", "block"))
+        nodes, copies, block = (table.column(c).to_numpy() for c in ("node", "copies", "block"))
         rows = np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float64).reshape(len(nodes), -1)
-        alike = rows @ rows.T >= least
-        alike &= home[:, None] | home  # two visitors meet in a cell of their own
         first, second = table.column("first")[0].as_py(), table.column("second")[0].as_py()
-        if first != second:
-            alike &= block[:, None] != block
-        np.fill_diagonal(alike, False)
-        used = np.flatnonzero(alike.any(1))
-        alike = alike[np.ix_(used, used)]
+        if first == second:
+            alike = rows @ rows.T >= least
+            np.fill_diagonal(alike, False)
+            used = np.flatnonzero(alike.any(1))
+            alike = alike[np.ix_(used, used)]
+        else:
+            one, two = np.flatnonzero(block == first), np.flatnonzero(block == second)
+            near = rows[one] @ rows[two].T >= least
+            left, right = near.any(1), near.any(0)
+            used, n = np.concatenate([one[left], two[right]]), int(left.sum())
+            alike = np.zeros((len(used), len(used)), bool)
+            alike[:n, n:] = near[np.ix_(left, right)]
+            alike[n:, :n] = alike[:n, n:].T
         root = spanning_roots(alike)
         return pa.table({"node": nodes[used], "n": alike.astype(np.int64) @ copies[used], "root": nodes[used][root]})
 
@@ -116,10 +125,14 @@ def similar_embeddings(vectors: DataFrame, key: str = "vec_id", embedding: str =
             units = _unit(_matrix(some.combine_chunks()))
             centres[width] = spherical_centres(units, int(min(MOST_CELLS, max(1, count // CELL_ROWS), max(1, len(units) // 10))))
     placed = stages.save(_place(classes, centres))
-    blocks = placed.groupBy("width", "cell").agg(F.ceil(F.count("node") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed_in = placed.join(blocks, ["width", "cell"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    tasks = placed_in.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = tasks.select("node", "copies", "home", "block", "vector", "width", "cell", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    # The vectors at home in a cell come in blocks of their own, before those of its visitors.
+    homes, visitors = F.count_if("home"), F.count_if(~F.col("home"))
+    blocks = placed.groupBy("width", "cell").agg(F.ceil(homes / BLOCK_ROWS).cast("int").alias("own"), F.ceil(visitors / VISITOR_ROWS).cast("int").alias("guest"))
+    spread = F.xxhash64("node")
+    block = F.when(F.col("home"), F.pmod(spread, F.col("own"))).otherwise(F.col("own") + F.pmod(spread, F.col("guest"))).cast("int")
+    placed_in = placed.join(blocks.where("own > 0"), ["width", "cell"]).withColumn("block", block)
+    tasks = placed_in.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("own") + F.when(F.col("home"), F.col("guest")).otherwise(0) - 1)))
+    tasks = tasks.select("node", "copies", "block", "vector", "width", "cell", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     found = stages.save(tasks.groupBy("width", "cell", "first", "second").applyInArrow(_compare(least), "node long, n long, root long"))
     stages.drop(placed)
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")), stages)
