@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+import vellum.llm.toxicity as toxicity_module
 from tests.conftest import data_root
-from vellum.llm.toxicity import fit, score_toxicity, toxicity_query
+from vellum.llm.toxicity import count_contexts, fit, score_toxicity, toxicity_query
 
 
 def test_held_out_documents(spark):
@@ -28,3 +30,28 @@ def test_odd_rows(spark):
     one_class = score_toxicity(docs, fit(docs, labels.where("toxic = 0"))).agg(F.max("score")).first()[0]
     assert one_class < 0.05
     assert score_toxicity(docs.where("false"), fit(docs.where("false"), labels)).count() == 0
+
+
+def test_every_word_has_its_own_count(spark):
+    """Words made up for the test."""
+    docs = spark.range(200).select(F.expr("concat_ws(' ', transform(sequence(0, 1999), k -> concat('w', id * 2000 + k)), 'both', 'both')").alias("text"), (F.col("id") % 2).alias("toxic"))
+    counts = count_contexts(docs).groupBy("ordinary", "toxic", "total").count().collect()
+    assert {tuple(r) for r in counts} == {(1, 0, 1, 200_000), (0, 1, 1, 200_000), (100, 100, 200, 2)}  # the word in all texts, and the texts
+
+
+def test_joined_words_score_like_common_ones(spark, monkeypatch):
+    """Sentences made up for the test; some are there several times."""
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', 'so', if(id % 4 = 0, 'fool', 'friend'), concat('a', id % 50), concat('b', id % 90), concat('c', id % 8))").alias("text"))
+    docs = docs.unionByName(docs.where("doc_id < 40")).unionByName(spark.createDataFrame([(900, None), (901, "")], "doc_id long, text string"))
+    labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+
+    def scores():
+        model = fit(docs, labels)
+        return model.known.others is None, sorted((r.doc_id, r.score) for r in score_toxicity(docs, model).collect())
+
+    all_common, expected = scores()
+    monkeypatch.setattr(toxicity_module, "COMMON_WORDS", 40)
+    some_common, found = scores()
+    assert all_common and not some_common
+    assert [k for k, _ in found] == [k for k, _ in expected]
+    assert [s for _, s in found] == pytest.approx([s for _, s in expected], abs=1e-6)

@@ -6,8 +6,9 @@ Each class takes an absolute discount off its counts and spends what that frees
 a backoff distribution that both share and that comes from all documents.  A rare
 expression is thus about as likely in either class and says nothing.
 
-Counts are kept for ``2**BITS`` hash buckets of words, which bounds them at any
-corpus size.  A text is judged by the difference of its two log-likelihoods, per word
+Every word has counts of its own, in a table that grows with the vocabulary.  Up to
+``COMMON_WORDS`` words are sent to all workers; the others are joined to the texts that
+hold them.  A text is judged by the difference of its two log-likelihoods, per word
 and per root of the words, and by its most telling words; a logistic regression on a
 bounded sample of labelled rows outside the counts turns that into a score.
 
@@ -18,91 +19,160 @@ class is labelled, every text gets the share of toxic rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vellum.llm.arrays import ALPHANUMERIC_WORDS, Words, text_chunks
+from vellum.llm.arrays import ALPHANUMERIC_WORDS, Words, distinct, text_chunks
 from vellum.llm.language_id import held_out
+from vellum.llm.staging import Staging
 
-BITS = 18
+COMMON_WORDS = 2_000_000
 CALIBRATION_ROWS = 20_000
 TELLING = 3
+CLASSES = ("ordinary", "toxic")
 
 
-def _chunk_buckets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Row range, and each row's distinct word buckets: bucket and row, sorted by row."""
+def _chunk_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row range, its distinct word hashes, and each row's distinct words: place among the hashes and row, sorted by row."""
     for row, end, data, offsets in text_chunks(column):
         words = Words(data, offsets, ALPHANUMERIC_WORDS)
+        hashes, _, place = distinct(words.hashes)
         owner = np.repeat(np.arange(end - row), np.diff(words.first))
-        pairs = np.unique(owner << BITS | (words.hashes >> np.uint64(64 - BITS)).astype(np.int64))
-        yield row, end, pairs & ((1 << BITS) - 1), pairs >> BITS
+        owner, place = np.divmod(np.unique(owner * len(hashes) + place), max(1, len(hashes)))
+        yield row, end, hashes.view(np.int64), place, owner
 
 
-def count_contexts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Documents that hold each bucket: ordinary, toxic and all; and documents in each class.
+def count_contexts(texts: DataFrame) -> DataFrame:
+    """Documents that hold each ``word``: ``ordinary``, ``toxic`` and ``total``; the null word counts the documents.
 
     ``texts`` has ``text`` and ``toxic`` (0, 1, or null where a label may not be used).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((3, (1 << BITS) + 1), np.int64)  # the last column counts documents
         for batch in batches:
             labels = np.array([2 if x is None else x for x in batch.column(1).to_pylist()])
-            for row, end, buckets, owner in _chunk_buckets(batch.column(0)):
+            for row, end, hashes, place, owner in _chunk_words(batch.column(0)):
                 kinds = labels[row:end]
-                counts[2, :-1] += np.bincount(buckets, minlength=1 << BITS)
-                for kind in (0, 1):
-                    counts[kind, :-1] += np.bincount(buckets[kinds[owner] == kind], minlength=1 << BITS)
-                    counts[kind, -1] += (kinds == kind).sum()
-        used = np.flatnonzero(counts.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)], names=["bucket", "ordinary", "toxic", "total"])
-
-    found = texts.select("text", F.col("toxic").cast("int")).mapInArrow(run, "bucket long, ordinary long, toxic long, total long")
-    sums = found.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "total")]).toPandas()
-    counts = np.zeros((3, (1 << BITS) + 1))
-    counts[:, sums["bucket"]] = sums[["ordinary", "toxic", "total"]].to_numpy().T
-    return counts[:, :-1], counts[:2, -1]
-
-
-def log_ratios(counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """How much likelier each bucket is in toxic than in ordinary documents, as a logarithm."""
-    shared = (counts[2] + 0.5) / (counts[2] + 0.5).sum()
-    sizes = np.maximum(counts[:2].sum(1), 1)
-    discount = 1 + 0.01 * documents[1]
-    chances = []
-    for own, size in zip(counts[:2], sizes, strict=True):
-        taken = np.minimum(own, max(0.75, discount * size / sizes[1]))
-        chances.append((own - taken + (taken.sum() + 1) * shared) / (size + 1))
-    return np.log(chances[1] / chances[0])
-
-
-def _features(column: pa.Array, ratios: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    for row, end, buckets, owner in _chunk_buckets(column):
-        values = ratios[buckets]
-        order = np.lexsort((-values, owner))
-        first = np.searchsorted(owner, np.arange(end - row + 1))
-        n = np.maximum(np.diff(first), 1)
-        total = np.bincount(owner, values, end - row)
-        top = np.arange(len(order)) - first[owner] < TELLING
-        best = np.bincount(owner[top], values[order][top], end - row)
-        one = np.zeros(end - row)
-        held = np.diff(first) > 0
-        one[held] = values[order][first[:-1][held]]
-        yield row, end, np.stack([one, best, total / n, total / np.sqrt(n), np.log(n)], 1)
+                counts = [np.append(np.bincount(place[kinds[owner] == kind], minlength=len(hashes)), (kinds == kind).sum()) for kind in (0, 1)]
+                total = np.append(np.bincount(place, minlength=len(hashes)), end - row)
+                words = pa.concat_arrays([pa.array(hashes), pa.nulls(1, pa.int64())])
+                yield pa.RecordBatch.from_arrays([words, *map(pa.array, [*counts, total])], names=["word", *CLASSES, "total"])
 
+    found = texts.select("text", F.col("toxic").cast("int")).mapInArrow(run, "word long, ordinary long, toxic long, total long")
+    return found.groupBy("word").agg(*[F.sum(c).alias(c) for c in (*CLASSES, "total")])
+
+
+def log_ratios(counts: DataFrame, toxic_documents: int) -> tuple[DataFrame, float]:
+    """How much likelier each labelled ``word`` is in toxic than in ordinary documents, as a logarithm; and any other word."""
+    words = counts.where("word is not null")
+    sums = words.agg(F.count("word").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*CLASSES, "total")]).first()
+    sizes = {c: max(sums[c], 1) for c in CLASSES}
+    discounts = {c: max(0.75, (1 + 0.01 * toxic_documents) * sizes[c] / sizes["toxic"]) for c in CLASSES}
+    taken = {c: F.least(F.col(c), F.lit(discounts[c])) for c in CLASSES}
+    freed = words.agg(*[F.coalesce(F.sum(taken[c]), F.lit(0.0)).alias(c) for c in CLASSES]).first()
+    shared = (F.col("total") + 0.5) / F.lit(sums["total"] + 0.5 * sums["words"])
+    chances = {c: (F.col(c) - taken[c] + (freed[c] + 1) * shared) / (sizes[c] + 1) for c in CLASSES}
+    unseen = np.log((freed["toxic"] + 1) / (sizes["toxic"] + 1)) - np.log((freed["ordinary"] + 1) / (sizes["ordinary"] + 1))
+    ratios = words.where("ordinary + toxic > 0").select("word", "total", F.log(chances["toxic"] / chances["ordinary"]).alias("ratio"))
+    return ratios, float(unseen)
+
+
+@dataclass
+class WordRatios:
+    """The ratios of common words, sorted by hash, a table of the others if there are any, and the ratio of unseen words."""
+
+    words: np.ndarray
+    ratios: np.ndarray
+    others: DataFrame | None
+    unseen: float
+
+
+def _divided(ratios: DataFrame, unseen: float) -> WordRatios:
+    """All words are common if they are few enough, or else those in more than their share of texts."""
+    n, total = ratios.agg(F.count("word"), F.sum("total")).first()
+    often = F.col("total") * COMMON_WORDS > F.lit(total)  # fewer than COMMON_WORDS words can be
+    few = n <= COMMON_WORDS
+    common = (ratios if few else ratios.where(often)).select("word", "ratio").toPandas().sort_values("word")
+    last = np.iinfo(np.int64).max  # so that a search always ends at an entry
+    return WordRatios(np.append(common["word"].to_numpy(np.int64), last), np.append(common["ratio"].to_numpy(float), np.nan), None if few else ratios.where(~often).select("word", "ratio"), unseen)
+
+
+def _common_ratios(hashes: np.ndarray, words: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The ratio of each word, NaN if it is not common."""
+    at = np.searchsorted(words, hashes)
+    return np.where(words[at] == hashes, ratios[at], np.nan)
 
-class ToxicityModel:
-    """Ratios by bucket and the weights of the regression; the last weight is the constant."""
 
-    def __init__(self, ratios: np.ndarray, weights: np.ndarray):
-        self.ratios, self.weights = ratios, weights
+def _text_key(text: str) -> Column:
+    return F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"))
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(features @ self.weights[:-1] + self.weights[-1], -30, 30)))
+
+def _other_ratios(docs: DataFrame, known: WordRatios, shared, text: str) -> DataFrame:
+    """For each text that holds some, the ratios of its words that are not common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, hashes, place, owner in _chunk_words(batch.column(1)):
+                rare = np.isnan(_common_ratios(hashes, *shared.value))[place]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row).take(pa.array(owner[rare])), pa.array(hashes[place[rare]])], names=["_key", "word"])
+
+    held = docs.select(_text_key(text).alias("_key"), F.col(text).alias("text")).mapInArrow(run, "_key struct<x: long, y: long>, word long")
+    # A set, since copies of a text bring the same words again.
+    found = held.join(known.others, "word").groupBy("_key").agg(F.collect_set(F.struct("ratio", "word")).alias("_found"))
+    return found.select("_key", F.sort_array("_found")["ratio"].alias("_others"))
+
+
+def _with_features(docs: DataFrame, known: WordRatios, text: str = "text") -> DataFrame:
+    """``docs`` with what the regression looks at, as an array in ``score``."""
+    kept = [f for f in docs.schema.fields if f.name != "score"]
+    shared = docs.sparkSession.sparkContext.broadcast((known.words, known.ratios))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, hashes, place, owner in _chunk_words(batch.column(text)):
+                n = np.bincount(owner, minlength=end - row)
+                values = _common_ratios(hashes, *shared.value)[place]
+                common = ~np.isnan(values)
+                values, owner = values[common], owner[common]
+                order = np.lexsort((-values, owner))
+                first = np.searchsorted(owner, np.arange(end - row + 1))
+                top = np.arange(len(order)) - first[owner] < TELLING
+                ends = np.append(0, np.cumsum(np.bincount(owner[top], minlength=end - row))).astype(np.int32)
+                best = pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order][top]))
+                columns = [pa.array(n), pa.array(n - np.diff(first)), pa.array(np.bincount(owner, values, end - row).astype(float)), best]
+                rows = batch.slice(row, end - row)
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.StructArray.from_arrays(columns, ["n", "missing", "total", "best"])], names=[*rows.schema.names, "score"])
+
+    evidence = T.StructType.fromDDL("n long, missing long, total double, best array<double>")
+    docs = docs.select(*[f"`{f.name}`" for f in kept])
+    found = docs.mapInArrow(run, T.StructType([*kept, T.StructField("score", evidence)]))
+    others = F.array().cast("array<double>")
+    if known.others is not None:
+        found = found.withColumn("_key", _text_key(text)).join(_other_ratios(docs, known, shared, text), "_key", "left")
+        others = F.coalesce("_others", others)
+    unseen, n = F.col("score.missing") - F.size(others), F.greatest("score.n", F.lit(1))
+    best = F.concat("score.best", others, F.array_repeat(F.lit(known.unseen), F.least(unseen, F.lit(TELLING)).cast("int")))
+    best = F.slice(F.sort_array(best, asc=False), 1, TELLING)
+    total = F.col("score.total") + _sum(others) + unseen * F.lit(known.unseen)
+    features = F.array(F.coalesce(F.get(best, F.lit(0)), F.lit(0.0)), _sum(best), total / n, total / F.sqrt(n), F.log(n))
+    return found.select(*[f"`{f.name}`" for f in kept], features.alias("score"))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
+@dataclass
+class ToxicityModel:
+    """Ratios by word and the weights of the regression; the last weight is the constant."""
+
+    known: WordRatios
+    weights: np.ndarray
 
 
 def _regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -123,22 +193,20 @@ def fit(docs: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_
     A quarter of the labelled rows, by the hash of their key, is left out of the class
     counts; at most ``calibration_rows`` of them, by lowest hash, fit the regression.
     """
+    stages = Staging(docs.sparkSession, "toxicity")
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     aside = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
     texts = docs.select("doc_id", "text")
     for_counts = known.where(~aside)
-    counts, documents = count_contexts(texts.join(for_counts, "doc_id", "left").select("text", "toxic"))
-    ratios = log_ratios(counts, documents)
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    counts = stages.save(count_contexts(texts.join(for_counts, "doc_id", "left").select("text", "toxic")))
+    documents = counts.where("word is null").first()
+    documents = np.array([documents[c] if documents else 0 for c in CLASSES])
+    ratios = _divided(*log_ratios(counts, int(documents[1])))
+    if ratios.others is None:
+        stages.drop(counts)
     sample = known.where(aside).orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, features in _features(batch.column(0), shared.value):
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, end - row), pa.array(features.tolist(), pa.list_(pa.float64()))], names=["toxic", "features"])
-
-    rows = texts.where(aside).join(sample, "doc_id").select("text", F.col("toxic").cast("int")).mapInArrow(run, "toxic int, features array<double>")
-    rows = rows.limit(2 * calibration_rows).toPandas()  # more only if keys repeat in docs
+    rows = _with_features(texts.where(aside).join(sample, "doc_id").select("text", F.col("toxic").cast("int")), ratios)
+    rows = rows.select("toxic", F.col("score").alias("features")).limit(2 * calibration_rows).toPandas()  # more only if keys repeat in docs
     if documents.min() == 0 or rows["toxic"].nunique() < 2:
         share = (documents[1] + 0.5) / (documents.sum() + 1)
         return ToxicityModel(ratios, np.append(np.zeros(5), np.log(share / (1 - share))))
@@ -147,17 +215,10 @@ def fit(docs: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``score``, the probability that the text is toxic."""
-    kept = [f for f in docs.schema.fields if f.name != "score"]
-    shared = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ToxicityModel(*shared.value)
-        for batch in batches:
-            for row, end, features in _features(batch.column(text), own.ratios):
-                rows = batch.slice(row, end - row)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(own.scores(features))], names=[*rows.schema.names, "score"])
-
-    return docs.select(*[f"`{f.name}`" for f in kept]).mapInArrow(run, T.StructType([*kept, T.StructField("score", T.DoubleType())]))
+    *weights, constant = map(float, model.weights)
+    products = F.zip_with("score", F.array(*map(F.lit, weights)), lambda a, b: a * b)
+    evidence = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), _sum(products) + constant))
+    return _with_features(docs, model.known, text).withColumn("score", 1 / (1 + F.exp(-evidence)))
 
 
 def toxicity_query(spark: SparkSession, base: str) -> DataFrame:
