@@ -55,3 +55,13 @@ def test_joined_words_score_like_common_ones(spark, monkeypatch):
     assert all_common and not some_common
     assert [k for k, _ in found] == [k for k, _ in expected]
     assert [s for _, s in found] == pytest.approx([s for _, s in expected], abs=1e-6)
+
+
+def test_many_toxic_words_that_are_each_rare(spark):
+    """Words made up for the test; each of 500 toxic ones is in 0.4 % of the toxic texts."""
+    text = "concat_ws(' ', 'we saw', concat(kind, id % 500), 'and', concat(kind, (id * 7 + id div 500) % 500), 'there')"
+    docs = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 'bad', 'good') kind").selectExpr("id as doc_id", f"{text} as text", "cast(kind = 'bad' as int) as toxic")
+    seen = F.col("doc_id") < 3600
+    scored = score_toxicity(docs.where(~seen), fit(docs.select("doc_id", "text"), docs.where(seen).select("doc_id", "toxic")))
+    right = scored.agg(F.avg(((F.col("score") > 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0]
+    assert right > 0.95

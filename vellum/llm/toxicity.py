@@ -67,19 +67,23 @@ def count_contexts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(*[F.sum(c).alias(c) for c in (*CLASSES, "total")])
 
 
-def log_ratios(counts: DataFrame, toxic_documents: int) -> tuple[DataFrame, float]:
-    """How much likelier each labelled ``word`` is in toxic than in ordinary documents, as a logarithm; and any other word."""
+def log_ratios(counts: DataFrame) -> tuple[DataFrame, float]:
+    """How much likelier each labelled ``word`` is in toxic than in ordinary documents, as a logarithm; and any other word.
+
+    The discount of a class is estimated from its words in one and in two documents, and
+    is below 1 at any size, so every word keeps some of its count.
+    """
     words = counts.where("word is not null")
-    sums = words.agg(F.count("word").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*CLASSES, "total")]).first()
-    sizes = {c: max(sums[c], 1) for c in CLASSES}
-    discounts = {c: max(0.75, (1 + 0.01 * toxic_documents) * sizes[c] / sizes["toxic"]) for c in CLASSES}
-    taken = {c: F.least(F.col(c), F.lit(discounts[c])) for c in CLASSES}
-    freed = words.agg(*[F.coalesce(F.sum(taken[c]), F.lit(0.0)).alias(c) for c in CLASSES]).first()
+    seen = [F.count_if(test).alias(f"{c}_{name}") for c in CLASSES for name, test in (("held", F.col(c) > 0), ("once", F.col(c) == 1), ("twice", F.col(c) == 2))]
+    sums = words.agg(F.count("word").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*CLASSES, "total")], *seen).first()
     shared = (F.col("total") + 0.5) / F.lit(sums["total"] + 0.5 * sums["words"])
-    chances = {c: (F.col(c) - taken[c] + (freed[c] + 1) * shared) / (sizes[c] + 1) for c in CLASSES}
-    unseen = np.log((freed["toxic"] + 1) / (sizes["toxic"] + 1)) - np.log((freed["ordinary"] + 1) / (sizes["ordinary"] + 1))
+    chances, backoff = {}, {}
+    for c in CLASSES:
+        discount = (sums[f"{c}_once"] + 1) / (sums[f"{c}_once"] + 2 * sums[f"{c}_twice"] + 2)
+        backoff[c] = (discount * sums[f"{c}_held"] + 1) / (sums[c] + 1)
+        chances[c] = F.greatest(F.col(c) - discount, F.lit(0.0)) / (sums[c] + 1) + backoff[c] * shared
     ratios = words.where("ordinary + toxic > 0").select("word", "total", F.log(chances["toxic"] / chances["ordinary"]).alias("ratio"))
-    return ratios, float(unseen)
+    return ratios, float(np.log(backoff["toxic"] / backoff["ordinary"]))
 
 
 @dataclass
@@ -201,7 +205,7 @@ def fit(docs: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_
     counts = stages.save(count_contexts(texts.join(for_counts, "doc_id", "left").select("text", "toxic")))
     documents = counts.where("word is null").first()
     documents = np.array([documents[c] if documents else 0 for c in CLASSES])
-    ratios = _divided(*log_ratios(counts, int(documents[1])))
+    ratios = _divided(*log_ratios(counts))
     if ratios.others is None:
         stages.drop(counts)
     sample = known.where(aside).orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
