@@ -65,3 +65,12 @@ def test_many_toxic_words_that_are_each_rare(spark):
     scored = score_toxicity(docs.where(~seen), fit(docs.select("doc_id", "text"), docs.where(seen).select("doc_id", "toxic")))
     right = scored.agg(F.avg(((F.col("score") > 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0]
     assert right > 0.95
+
+
+def test_labelled_rows_are_counted_or_calibrate(spark, monkeypatch):
+    """Sentences made up for the test."""
+    docs = spark.range(400).selectExpr("id as doc_id", "if(id % 2 = 0, 'you fool', 'my friend') as text", "cast(id % 2 = 0 as int) as toxic")
+    counted = []
+    monkeypatch.setattr(toxicity_module, "count_contexts", lambda texts: counted.append(texts.where("toxic is not null").count()) or count_contexts(texts))
+    fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), calibration_rows=30)
+    assert counted == [370]

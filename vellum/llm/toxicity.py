@@ -194,22 +194,23 @@ def _regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) of ``docs``; unlabelled documents add to the backoff.
 
-    A quarter of the labelled rows, by the hash of their key, is left out of the class
-    counts; at most ``calibration_rows`` of them, by lowest hash, fit the regression.
+    The regression is fitted on a quarter of the labelled rows, by the hash of their key, and
+    on at most ``calibration_rows``.  All other labelled rows go into the class counts.
     """
     stages = Staging(docs.sparkSession, "toxicity")
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    aside = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
+    place = F.xxhash64(F.lit("calibration"), "doc_id")
+    quarter = F.pmod(place, F.lit(4)) == 0
+    last = known.where(quarter).select(place.alias("place")).orderBy("place").limit(calibration_rows).agg(F.max("place")).first()[0]
+    aside = quarter & (place <= F.lit(last)) if last is not None else F.lit(False)
     texts = docs.select("doc_id", "text")
-    for_counts = known.where(~aside)
-    counts = stages.save(count_contexts(texts.join(for_counts, "doc_id", "left").select("text", "toxic")))
+    counts = stages.save(count_contexts(texts.join(known.where(~aside), "doc_id", "left").select("text", "toxic")))
     documents = counts.where("word is null").first()
     documents = np.array([documents[c] if documents else 0 for c in CLASSES])
     ratios = _divided(*log_ratios(counts))
     if ratios.others is None:
         stages.drop(counts)
-    sample = known.where(aside).orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
-    rows = _with_features(texts.where(aside).join(sample, "doc_id").select("text", F.col("toxic").cast("int")), ratios)
+    rows = _with_features(texts.where(aside).join(known.where(aside), "doc_id").select("text", F.col("toxic").cast("int")), ratios)
     rows = rows.select("toxic", F.col("score").alias("features")).limit(2 * calibration_rows).toPandas()  # more only if keys repeat in docs
     if documents.min() == 0 or rows["toxic"].nunique() < 2:
         share = (documents[1] + 0.5) / (documents.sum() + 1)
