@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 import vellum.llm.near_duplicates as near_duplicates_module
 from vellum.llm.components import connected_components
-from vellum.llm.near_duplicates import near_duplicates
+from vellum.llm.near_duplicates import _bands, near_duplicates, signature
 from vellum.llm.staging import Staging
 
 
@@ -65,3 +66,12 @@ def test_links_equal_brute_force(spark, monkeypatch, paired_rows):
         else:
             assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), expected[row.doc_id], expected[row.doc_id] == row.doc_id)
     assert near_duplicates(df.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("percent, apart", [(80, 10), (85, 15)])
+def test_pairs_at_the_threshold_share_a_band(percent, apart):
+    rng = np.random.default_rng(4)
+    union = rng.integers(0, 2**64, (6000, 100 if percent == 80 else 200), np.uint64)
+    only = union.shape[1] * (100 - percent) // 200
+    one, two = (_bands(np.stack([signature(s) for s in side]), percent) for side in (union[:, only:], union[:, : union.shape[1] - only]))
+    assert (~(one == two).any(1)).sum() <= 5

@@ -3,9 +3,10 @@
 A document's set holds its distinct runs of ``words`` consecutive words (A-Z as a-z,
 words split at ASCII white space), or all its words as one run if it has fewer.  For
 each of ``HASHES`` permutations both the smallest and the largest value are kept, which
-gives twice as many signature values as permutations.  ``ROWS`` values make a band, and
-documents that share a band are candidates.  A pair at a similarity of 0.85 shares one
-with a probability of 0.99996.
+gives twice as many signature values as permutations.  Some values make a band, and
+documents that share a band are candidates.  How many depends on the similarity asked
+for: at 0.85, 32 bands of 8 miss a pair with a probability of 0.004 %, and at 0.80,
+36 bands of 7 miss one with 0.02 %.
 
 Equal sets are one class, and only classes are compared.  In each bucket the class that
 meets the most others is compared with the rest first, which joins most groups of copies.
@@ -31,7 +32,7 @@ from vellum.llm.components import connected_components, spanning_roots
 from vellum.llm.staging import Staging
 
 HASHES = 128
-ROWS = 8
+MISSED = 0.00025
 PAIRED_ROWS = 12
 BLOCK_ROWS = 512
 BROADCAST_ROWS = 400_000
@@ -62,21 +63,28 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate([low, high])
 
 
-def _bands(signatures: np.ndarray) -> np.ndarray:
-    parts = signatures.reshape(len(signatures), -1, ROWS).astype(np.uint64)
+def band_rows(percent: int) -> int:
+    """The most values a band can have if pairs at the threshold are to be missed with a chance of ``MISSED`` at most."""
+    fits = [n for n in range(1, 9) if (1 - (percent / 100) ** n) ** (2 * HASHES // n) <= MISSED]
+    return max(fits, default=1)
+
+
+def _bands(signatures: np.ndarray, percent: int) -> np.ndarray:
+    rows = band_rows(percent)
+    parts = signatures[:, : signatures.shape[1] // rows * rows].reshape(len(signatures), -1, rows).astype(np.uint64)
     out = np.tile(np.arange(parts.shape[1], dtype=np.uint64), (len(parts), 1))
-    for k in range(ROWS):
+    for k in range(rows):
         out = mix(out + parts[:, :, k])
     return out
 
 
-def signatures(docs: DataFrame, words: int) -> DataFrame:
+def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Set size, a 128-bit digest of the set, and its bands, for each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sets in shingle_sets(batch.column(1), words):
-                bands = _bands(np.stack([signature(s) for s in sets])).view(np.int64)
+                bands = _bands(np.stack([signature(s) for s in sets]), percent).view(np.int64)
                 digests = [[np.bitwise_xor.reduce(mix(s)), (s * s).sum(dtype=np.uint64) + s.sum(dtype=np.uint64)] for s in sets]
                 digests = np.array(digests, np.uint64).view(np.int64)
                 bounds = np.arange(len(sets) + 1, dtype=np.int32) * bands.shape[1]
@@ -124,7 +132,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     """
     stages = Staging(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    signed = stages.save(signatures(texts, words))
+    signed = stages.save(signatures(texts, words, percent))
     classes = signed.where("size > 0 and key is not null").groupBy("x", "y").agg(F.min("key").alias("node"), F.first("bands").alias("bands"), F.first("size").alias("size"))
     rows = stages.save(classes.select("node", "size", F.explode("bands").alias("bucket")).distinct())
     crowded = rows.groupBy("bucket").agg(F.count("node").alias("n")).where("n > 1")
