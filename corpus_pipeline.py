@@ -19,9 +19,15 @@ from vellum.llm.staging import Staging
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; null texts and texts without letters go."""
+    """Documents whose text has a language; null texts and texts without letters go.
+
+    If no document names its language, none can be told apart, and all texts with letters stay.
+    """
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    found = identify(docs, fit(docs, vocabulary), vocabulary)
+    model = fit(docs, vocabulary)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model, vocabulary)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

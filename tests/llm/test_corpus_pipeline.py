@@ -22,3 +22,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {r.text for r in docs.where("doc_id = 6").collect()} == {"please write to [EMAIL] today"}
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in final) == [0, 6] and all(r.token_ids for r in final)
+
+
+def test_texts_stay_if_no_language_is_named(spark):
+    """Texts made up for the test."""
+    texts = ["the dog", "12 34 !?", None, "", "犬と猫", "½ — 🙂"]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 4]
