@@ -55,3 +55,17 @@ def test_odd_texts(spark):
     nothing = fit(train.where("false"), pieces)
     assert {r.lang_pred for r in identify(rows, nothing, pieces).collect()} == {"und"}
     assert identify(rows.where("false"), model, pieces).count() == 0
+
+
+def test_long_runs_are_learned_from():
+    """Every byte of a run is in one piece, however long the run; short ones by hand."""
+    pieces = [b" ", b" a", b"a", b"ab", b"b", b"bab"]
+    chances = np.array([[0.1], [0.2], [0.15], [0.25], [0.05], [0.25], [0.0]])
+    sizes = np.array([*map(len, pieces), 0])
+    for text in (b"ab", b"ab" * 20, b"ab" * 45, b"abb" * 3000):
+        data = np.frombuffer(text, np.uint8)
+        counts = SegmentModel(pieces, ["x"], chances).expected_counts(data, Words(data, np.array([0, len(data)]), LETTER_WORDS))
+        assert np.isclose(sizes @ counts[:, 0], len(text) + 1)
+        assert np.isclose(counts[0, 0] + counts[1, 0], 1)
+        if text == b"ab":
+            assert np.isclose(counts[1, 0], 0.2 * 0.05 / (0.2 * 0.05 + 0.1 * (0.15 * 0.05 + 0.25)))

@@ -85,7 +85,7 @@ class SegmentModel:
             if end % 16 == 0:  # long words would otherwise become too small to represent
                 low = np.maximum(alpha[end], 1e-300)
                 alpha[max(0, end - LONGEST_PIECE) : end + 1] /= low
-                scales[end] += np.log(low)
+                scales[max(0, end - LONGEST_PIECE) : end + 1] += np.log(low)
         return alpha, scales
 
     def word_scores(self, data: np.ndarray, words: Words) -> np.ndarray:
@@ -109,27 +109,27 @@ class SegmentModel:
         counts = np.zeros_like(self.chances)
         _, first, inverse = distinct(words.hashes)
         times = np.bincount(inverse, minlength=len(first))
-        short = words.ends[first] - words.starts[first] < 60  # longer runs tell nothing about pieces
-        first, times = first[short], times[short]
         if not len(first):
             return counts
         for part, pieces in self._cut(data, words.starts[first], words.ends[first]):
             _, n, width = pieces.shape
-            alpha = np.zeros((width, n, len(self.languages)))
+            alpha, scales = self._forward(pieces)
+            scales -= np.log(np.maximum(alpha[-1], 1e-300)) + scales[-1]
             beta = np.zeros_like(alpha)
-            alpha[0] = beta[-1] = 1
-            for end in range(1, width):
-                for size in range(1, min(end, len(pieces) - 1) + 1):
-                    alpha[end] += alpha[end - size] * self.chances[pieces[size, :, end]]
-            weight = times[part][:, None] / np.maximum(alpha[-1], 1e-300)
+            beta[-1] = 1
+            used = np.zeros((len(self.languages), *pieces.shape))
             for end in range(width - 1, 0, -1):
+                if end % 16 == 0:  # as in the forward pass
+                    low = np.maximum(beta[end], 1e-300)
+                    beta[max(0, end - LONGEST_PIECE) : end + 1] /= low
+                    scales[:end] += np.log(low)
                 for size in range(1, min(end, len(pieces) - 1) + 1):
-                    piece = pieces[size, :, end]
-                    through = beta[end] * self.chances[piece]
+                    through = beta[end] * self.chances[pieces[size, :, end]]
                     beta[end - size] += through
-                    for language in range(len(self.languages)):
-                        used = alpha[end - size, :, language] * through[:, language] * weight[:, language]
-                        counts[:, language] += np.bincount(piece, used, len(counts))
+                    used[:, size, :, end] = (alpha[end - size] * through * np.exp(scales[end - size])).T
+            used *= times[part][:, None]
+            for language in range(len(self.languages)):
+                counts[:, language] += np.bincount(pieces.ravel(), used[language].ravel(), len(counts))
         counts[-1] = 0
         return counts
 
