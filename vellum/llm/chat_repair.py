@@ -140,18 +140,30 @@ def _turns(conversations: DataFrame) -> DataFrame:
 def _edits(blocks: DataFrame) -> DataFrame:
     """``edits`` at every place of the blocks, for each state in which a block may be entered, and the state it leaves."""
 
+    def table(chats: pa.Array, made: list[tuple]) -> pa.RecordBatch:
+        rows, blocks, enters, leaves, edits = zip(*made, strict=True)
+        sizes = [len(e) for e in edits]
+        places = np.concatenate([block * BLOCK_TURNS + np.arange(1, n + 1) for block, n in zip(blocks, sizes, strict=True)])
+        repeated = [pa.array(np.repeat(np.array(x, np.int32), sizes)) for x in (blocks, enters, leaves)]
+        return pa.RecordBatch.from_arrays(
+            [chats.take(pa.array(np.repeat(rows, sizes))), *repeated, pa.array(places.astype(np.int32)), pa.array([e for es in edits for e in es])],
+            names=["chat", "block", "enter", "leave", "place", "edits"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            made, size = [], 0
             for row in range(batch.num_rows):
                 block, kinds, after = (batch.column(c)[row].as_py() for c in ("block", "kinds", "after"))
                 for enter in range(4) if block else (0,):
                     edits, leave = cheapest_edits(kinds, after, enter)
-                    places = block * BLOCK_TURNS + np.arange(1, len(edits) + 1)
-                    same = pa.array(np.zeros(len(edits), np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("chat").slice(row, 1).take(same), *(pa.array(np.full(len(edits), x, np.int32)) for x in (block, enter, leave)), pa.array(places.astype(np.int32)), pa.array(edits)],
-                        names=["chat", "block", "enter", "leave", "place", "edits"],
-                    )
+                    made.append((row, block, enter, leave, edits))
+                    size += len(edits)
+                if size > BLOCK_TURNS:
+                    yield table(batch.column("chat"), made)
+                    made, size = [], 0
+            if made:
+                yield table(batch.column("chat"), made)
 
     kind = blocks.schema["chat"].dataType.simpleString()
     return blocks.select("chat", "block", "kinds", "after").mapInArrow(run, f"chat {kind}, block int, enter int, leave int, place int, edits string")
