@@ -62,7 +62,7 @@ def test_matches_sql(spark, request, folder, name):
 def test_cardinality_estimates_within_bound(spark, sf001):
     est = sales.approx_cardinality_query(spark, sf001).first()
     exact = duck_for(sf001).execute(
-        sql._CURATED_CTES + "SELECT count(DISTINCT user_id), count(DISTINCT product_id) FROM enriched"
+        sql.CURATED_CTES + "SELECT count(DISTINCT user_id), count(DISTINCT product_id) FROM enriched"
     ).fetchone()
     assert abs(est.unique_users - exact[0]) <= 0.15 * exact[0]
     assert abs(est.unique_products - exact[1]) <= 0.15 * exact[1]

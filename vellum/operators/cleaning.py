@@ -6,7 +6,7 @@ with ``DataFrame.transform``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,32 +69,41 @@ def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
     return df.fillna(defaults or {"quantity": 0, "country": "UNKNOWN"})
 
 
-def _asc_nulls_last(c: Column) -> list[Column]:
-    return [c.isNull(), c]
+# Which of an order's rows stands: columns in order of weight, True where the latest comes first.
+LATEST_ARRIVAL = {"ingested_at": True, "user_id": False, "product_id": False, "quantity": False, "price": False, "order_timestamp": False, "country": False}
+SURVIVOR = {"order_ts": True, "ingested_at": True, "product_id": False, "user_id": False, "quantity": False, "price": False, "country": False, "order_timestamp": False}
 
 
-def _desc_nulls_last_ts(c: Column) -> list[Column]:
-    return [c.isNull(), -F.unix_micros(c)]
+def sortable_row(order: Mapping[str, bool]) -> Column:
+    """A row as one struct; the least of them comes first by ``order``, nulls last, NaN above every number.
 
+    The struct holds the row's values, so nothing else need travel with it: see :func:`row_values`.
+    """
+    fields = []
+    for name, latest_first in order.items():
+        c = F.col(name)
+        fields += [c.isNull().alias(f"no_{name}"), (-F.unix_micros(c) if latest_first else c).alias(name)]
+    return F.struct(*fields)
+
+
+def row_values(row: Column, order: Mapping[str, bool]) -> dict[str, Column]:
+    """The columns of a row from its struct."""
+    return {name: F.timestamp_micros(-row[name]) if latest_first else row[name] for name, latest_first in order.items()}
 
-def keep_one_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """Keep the row of each ``key`` value that sorts first under ``order``.
 
-    Implemented as ``min_by`` over a struct sort key rather than a window: the
+def keep_one_per_key(df: DataFrame, key: str, order: Mapping[str, bool]) -> DataFrame:
+    """Keep the row of each ``key`` value that sorts first under ``order``, then by its other columns.
+
+    Implemented as the minimum of sortable rows rather than a window: the
     aggregation combines map-side, so a key carried by a huge number of rows
     (a hot or replayed order id) shrinks to one row per input partition before
     the shuffle instead of landing whole in one task.  Rows with a null key
     are dropped.
     """
-    cols = df.columns
-    sort_key = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)])
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), sort_key).alias("_best")
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(best)
-        .select("_best.*")
-    )
+    order = dict(order) | {c: False for c in df.columns if c not in order and c != key}
+    best = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(sortable_row(order)).alias("_best"))
+    values = row_values(F.col("_best"), order)
+    return best.select(*[values[c].alias(c) if c in values else c for c in df.columns])
 
 
 def dedup_latest_order(df: DataFrame) -> DataFrame:
@@ -104,25 +113,7 @@ def dedup_latest_order(df: DataFrame) -> DataFrame:
     price (NaN above every number), order_timestamp and country survives,
     nulls last, so exact repeats collapse to one row.
     """
-    order = _desc_nulls_last_ts(F.col("ingested_at"))
-    for c in ["user_id", "product_id", "quantity", "price", "order_timestamp", "country"]:
-        order += _asc_nulls_last(F.col(c))
-    return keep_one_per_key(df, "order_id", order)
-
-
-def survivor_order() -> list[Column]:
-    """Sort key of the surviving version of an order among cleaned rows.
-
-    Latest order time first (nulls last), then latest arrival, then the
-    smallest product_id, user_id, quantity, price (NaN above every number),
-    country and order_timestamp, nulls last.  It is a total order on row
-    values, so applying it batch by batch gives the same survivor as applying
-    it once to all rows.
-    """
-    order = _desc_nulls_last_ts(F.col("order_ts")) + _desc_nulls_last_ts(F.col("ingested_at"))
-    for c in ["product_id", "user_id", "quantity", "price", "country", "order_timestamp"]:
-        order += _asc_nulls_last(F.col(c))
-    return order
+    return keep_one_per_key(df, "order_id", LATEST_ARRIVAL)
 
 
 def standardize_purchases(df: DataFrame) -> DataFrame:
@@ -137,8 +128,13 @@ def standardize_purchases(df: DataFrame) -> DataFrame:
 
 
 def clean_purchases(df: DataFrame) -> DataFrame:
-    """Standardise raw purchases and keep one surviving row per order id."""
-    return keep_one_per_key(standardize_purchases(df), "order_id", survivor_order())
+    """Standardise raw purchases and keep one surviving row per order id.
+
+    The row with the latest order time stands (nulls last), then the latest arrival,
+    then the smallest values.  That is a total order on row values, so choosing batch
+    by batch gives the same row as choosing once among all.
+    """
+    return keep_one_per_key(standardize_purchases(df), "order_id", SURVIVOR)
 
 
 def clean_products(df: DataFrame) -> DataFrame:

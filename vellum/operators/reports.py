@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.functions.columns import money_sum, parse_utc_timestamp
+from vellum.functions.columns import line_amount, money_sum, parse_utc_timestamp
 from vellum.operators.ordering import (
     rank_within_groups,
     running_sum_within_groups,
@@ -211,3 +211,35 @@ def order_version_profile(purchases: DataFrame) -> DataFrame:
         F.count_if(F.col("_contents") > 1).alias("corrected"),
         F.max(lag).alias("max_landing_span_seconds"),
     )
+
+
+def product_scorecard(orders: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Sales, returns and ratings of every product id found in cleaned orders, catalogue or reviews.
+
+    The three tables are added up side by side in one grouping instead of being joined, so
+    a repeated catalogue row multiplies nothing and a hot product combines map-side.
+    Missing and NaN amounts add nothing.
+    """
+    amount = line_amount()
+    measures = {
+        "listed": "boolean", "sold": "long", "sent_back": "long", "amount": "double", "reviewed": "long", "label": "int",
+    }
+
+    def side(df: DataFrame, **given) -> DataFrame:
+        return df.where("product_id is not null").select("product_id", *[given.get(m, F.lit(None)).cast(kind).alias(m) for m, kind in measures.items()])
+
+    sides = (
+        side(products, listed=F.lit(True)),
+        side(orders, sold=F.lit(1), sent_back=(F.col("quantity") < 0), amount=F.when(~F.isnan(amount), amount)),
+        side(reviews, reviewed=F.lit(1), label=F.col("label")),
+    )
+    none = F.lit(0).cast("long")
+    return sides[0].unionByName(sides[1]).unionByName(sides[2]).groupBy("product_id").agg(
+        F.coalesce(F.bool_or("listed"), F.lit(False)).alias("in_catalogue"),
+        F.coalesce(F.sum("sold"), none).alias("orders"),
+        F.coalesce(F.sum("sent_back"), none).alias("returned"),
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("reviewed"), none).alias("reviews"),
+        F.count("label").alias("rated"),
+        F.avg((F.col("label") == 1).cast("int")).alias("positive_share"),
+    )

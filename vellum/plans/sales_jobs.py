@@ -218,7 +218,7 @@ class IncrementalPurchaseLoad:
 
     Runs only ever add files, so a run that stops midway cannot damage what is
     stored.  The current version of an order is chosen when the table is read,
-    under :func:`vellum.operators.cleaning.survivor_order`.  That is a total order
+    under :data:`vellum.operators.cleaning.SURVIVOR`.  That is a total order
     on row values, so rows added twice change nothing, and late rows are never
     dropped.  A run's mark is written last; without it the next run adds the same
     rows again.  :meth:`compact_to` starts a new folder with the current rows alone.
@@ -268,7 +268,7 @@ class IncrementalPurchaseLoad:
         versions = _if_present(lambda: self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.versions_path))
         if versions is None:
             versions = self.spark.createDataFrame([], VERSIONS_SCHEMA)
-        return cleaning.keep_one_per_key(versions.select(*cleaning.CLEAN_PURCHASE_COLUMNS), "order_id", cleaning.survivor_order())
+        return cleaning.keep_one_per_key(versions.select(*cleaning.CLEAN_PURCHASE_COLUMNS), "order_id", cleaning.SURVIVOR)
 
     def curated(self, products: DataFrame) -> DataFrame:
         """The curated table: the current version of every order with its product."""

@@ -16,7 +16,7 @@ def money_sum_sql(c: str) -> str:
     return _MONEY_SUM.format(c=c)
 
 
-_ORDER_TS = (
+ORDER_TS = (
     "CASE WHEN regexp_full_match(order_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]') "
     "THEN try_strptime(order_timestamp, '%Y-%m-%d %H:%M:%S') END"
 )
@@ -26,11 +26,11 @@ _LAUNCH_DATE = (
     "THEN CAST(try_strptime(launch_date, '%Y-%m-%d') AS DATE) END"
 )
 
-_CURATED_CTES = f"""
+CURATED_CTES = f"""
 WITH std AS (
   SELECT order_id, user_id, product_id, coalesce(quantity, 0) AS quantity, price, order_timestamp,
          coalesce(upper(trim(country, ' ')), 'UNKNOWN') AS country, ingested_at,
-         {_ORDER_TS} AS order_ts
+         {ORDER_TS} AS order_ts
   FROM purchases
   WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 ),
@@ -69,7 +69,7 @@ CAST_NUMERIC_SQL = (
     "SELECT order_id, TRY_CAST(quantity AS INTEGER) AS quantity, TRY_CAST(price AS DOUBLE) AS price FROM purchases"
 )
 
-PARSE_ORDER_TIMESTAMP_SQL = f"SELECT order_id, order_timestamp, {_ORDER_TS} AS order_ts FROM purchases"
+PARSE_ORDER_TIMESTAMP_SQL = f"SELECT order_id, order_timestamp, {ORDER_TS} AS order_ts FROM purchases"
 
 PARSE_LAUNCH_DATE_SQL = (
     f"SELECT product_id, launch_date AS launch_date_raw, {_LAUNCH_DATE} AS launch_date FROM products"
@@ -103,42 +103,42 @@ PRICE_BUCKET_SQL = (
     "ELSE 'high' END AS price_bucket FROM purchases"
 )
 
-CLEAN_PURCHASES_SQL = _CURATED_CTES + "SELECT * FROM clean"
+CLEAN_PURCHASES_SQL = CURATED_CTES + "SELECT * FROM clean"
 
-CLEAN_PRODUCTS_SQL = _CURATED_CTES + "SELECT * FROM dim"
+CLEAN_PRODUCTS_SQL = CURATED_CTES + "SELECT * FROM dim"
 
-ENRICH_PURCHASES_SQL = _CURATED_CTES + "SELECT * FROM enriched"
+ENRICH_PURCHASES_SQL = CURATED_CTES + "SELECT * FROM enriched"
 
 REVENUE_BY_COUNTRY_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + f"SELECT country, {money_sum_sql('total_amount')} AS revenue, count(*) AS orders "
     "FROM enriched GROUP BY country ORDER BY revenue DESC NULLS LAST, country"
 )
 
 REVENUE_BY_CATEGORY_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + f"SELECT category, {money_sum_sql('total_amount')} AS revenue "
     "FROM enriched GROUP BY category ORDER BY revenue DESC NULLS LAST, category NULLS LAST"
 )
 
 COUNTRY_CATEGORY_REVENUE_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + f"SELECT country, category, {money_sum_sql('total_amount')} AS revenue, count(*) AS orders "
     "FROM enriched GROUP BY country, category"
 )
 
 REVENUE_BY_COUNTRY_MONTH_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + "SELECT country, CAST(date_trunc('month', order_ts) AS DATE) AS month, "
     f"{money_sum_sql('total_amount')} AS revenue, count(*) AS orders FROM enriched GROUP BY ALL"
 )
 
 PRICE_BUCKET_MIX_BY_COUNTRY_SQL = (
-    _CURATED_CTES + "SELECT country, price_bucket, count(*) AS rows FROM enriched GROUP BY country, price_bucket"
+    CURATED_CTES + "SELECT country, price_bucket, count(*) AS rows FROM enriched GROUP BY country, price_bucket"
 )
 
 USER_PURCHASE_SUMMARY_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + f"SELECT user_id, count(*) AS orders, {money_sum_sql('total_amount')} AS revenue, "
     "min(order_ts) AS first_order_ts, max(order_ts) AS last_order_ts FROM enriched GROUP BY user_id"
 )
@@ -149,11 +149,11 @@ _RANKED = (
 )
 
 RANK_IN_COUNTRY_SQL = (
-    _CURATED_CTES + f"SELECT country, {_RANKED}, order_id, total_amount FROM enriched"
+    CURATED_CTES + f"SELECT country, {_RANKED}, order_id, total_amount FROM enriched"
 )
 
 RUNNING_TOTAL_BY_COUNTRY_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + f"""
 , ranked AS (SELECT country, {_RANKED}, order_id, total_amount FROM enriched)
 SELECT country, rank_in_country, order_id, total_amount,
@@ -166,13 +166,13 @@ WINDOW w AS (PARTITION BY country ORDER BY rank_in_country ROWS BETWEEN UNBOUNDE
 )
 
 TOP_ORDERS_PER_COUNTRY_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + f"SELECT * FROM (SELECT country, {_RANKED}, order_id, total_amount FROM enriched) t "
     "WHERE rank_in_country <= 5"
 )
 
 PRODUCT_RANK_IN_COUNTRY_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + f"""
 , per AS (
   SELECT country, product_id, {money_sum_sql('total_amount')} AS revenue, count(*) AS orders
@@ -191,14 +191,14 @@ FROM products GROUP BY product_id HAVING count(*) >= 2
 """
 
 UNMATCHED_PRODUCT_KEYS_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + "SELECT product_id, count(*) AS orders FROM clean "
     "WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY product_id"
 )
 
 LATE_ARRIVAL_PROFILE_SQL = f"""
 WITH d AS (
-  SELECT {_ORDER_TS} AS ts, ingested_at FROM purchases
+  SELECT {ORDER_TS} AS ts, ingested_at FROM purchases
 ), b AS (
   SELECT CASE WHEN ts IS NULL THEN 'unparsed'
               WHEN epoch_us(ingested_at) - epoch_us(ts) < 0 THEN 'early'
@@ -212,7 +212,7 @@ SELECT band, count(*) AS rows, max(secs) AS max_delay_seconds FROM b GROUP BY ba
 """
 
 ROW_COUNTS_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + """
 SELECT 'purchases' AS dataset, count(*) AS rows FROM purchases
 UNION ALL SELECT 'products', count(*) FROM products
@@ -231,7 +231,7 @@ def _stats(c: str) -> str:
     )
 
 
-SUMMARY_STATS_SQL = _CURATED_CTES + " UNION ALL ".join(_stats(c) for c in ["quantity", "price", "total_amount"])
+SUMMARY_STATS_SQL = CURATED_CTES + " UNION ALL ".join(_stats(c) for c in ["quantity", "price", "total_amount"])
 
 _CURATED_TYPES = [
     ("product_id", "string"),
@@ -250,25 +250,25 @@ _CURATED_TYPES = [
     ("price_bucket", "string"),
 ]
 
-NULL_PROFILE_SQL = _CURATED_CTES + " UNION ALL ".join(
+NULL_PROFILE_SQL = CURATED_CTES + " UNION ALL ".join(
     f"SELECT '{c}' AS column, '{t}' AS type, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM enriched"
     for c, t in _CURATED_TYPES
 )
 
 INVALID_ROWS_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + "SELECT order_id, product_id, country, quantity, price FROM enriched "
     "WHERE coalesce(quantity < 0 OR price < 0, false)"
 )
 
 ORPHAN_ROWS_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + "SELECT order_id, product_id, product_id NOT IN (SELECT product_id FROM products) AS unmatched "
     "FROM enriched WHERE product_name IS NULL"
 )
 
 QUALITY_REPORT_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + """
 SELECT 'invalid_values' AS rule, count(*) FILTER (WHERE coalesce(quantity < 0 OR price < 0, false)) AS violations
 FROM enriched
@@ -283,21 +283,21 @@ SELECT 'unmatched_product', count(*) FILTER (
 # The curated table as read back from its country/category directories:
 # an empty or null partition value reads back as null.
 CURATED_READ_BACK_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + "SELECT product_id, order_id, user_id, quantity, price, order_timestamp, NULLIF(country, '') AS country, "
     "ingested_at, order_ts, product_name, NULLIF(category, '') AS category, launch_date, total_amount, price_bucket "
     "FROM enriched"
 )
 
 SQL_COLUMNS_SQL = (
-    _CURATED_CTES
+    CURATED_CTES
     + "SELECT order_id, product_id, quantity, total_amount, order_ts, quantity >= 20 AS is_bulk, "
     "TRY_CAST(ROUND(total_amount * 100) AS BIGINT) AS amount_cents, date_trunc('month', order_ts) AS order_month "
     "FROM enriched"
 )
 
 APPROX_DISTINCT_USERS_BY_COUNTRY_SQL = (
-    _CURATED_CTES + "SELECT country, count(DISTINCT user_id) AS users FROM enriched GROUP BY country"
+    CURATED_CTES + "SELECT country, count(DISTINCT user_id) AS users FROM enriched GROUP BY country"
 )
 
 ORDER_VERSION_PROFILE_SQL = """

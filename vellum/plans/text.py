@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.operators import text, wordforms
+from vellum.operators import keywords, text, wordforms
 from vellum.sources.corpus import passages, resource, reviews
 
 
@@ -83,6 +83,12 @@ def vocabulary_counts_query(spark: SparkSession, base: str) -> DataFrame:
     return text.vocabulary_counts(passage_word_tokens(spark, base, keep_lang=True))
 
 
+def passage_keywords_query(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most telling terms of every passage."""
+    terms = keywords.term_counts(passage_word_tokens(spark, base, keep_lang=True, by_id=True), resource(spark, base, "stop_words"))
+    return keywords.keywords(terms, resource(spark, base, "passages").count())
+
+
 def porter_stems_query(spark: SparkSession, base: str) -> DataFrame:
     return wordforms.stem_table(wordforms.vocabulary(review_alpha_tokens(spark, base)), "porter")
 
