@@ -1,13 +1,15 @@
 """Toxicity: held-out quality on the sample tables, and odd rows."""
 
+import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import vellum.llm.toxicity as toxicity_module
 from tests.conftest import data_root
-from vellum.llm.toxicity import count_contexts, fit, score_toxicity, toxicity_query
+from vellum.llm.toxicity import count_contexts, fit, log_ratios, score_toxicity, toxicity_query
 
 
 def test_held_out_documents(spark):
@@ -43,11 +45,14 @@ def test_joined_words_score_like_common_ones(spark, monkeypatch):
     """Sentences made up for the test; some are there several times."""
     docs = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', 'so', if(id % 4 = 0, 'fool', 'friend'), concat('a', id % 50), concat('b', id % 90), concat('c', id % 8))").alias("text"))
     docs = docs.unionByName(docs.where("doc_id < 40")).unionByName(spark.createDataFrame([(900, None), (901, "")], "doc_id long, text string"))
+    docs = docs.withColumns({"key": F.col("doc_id") + 1, "others": F.lit("mine"), "found": F.lit(None).cast("int")})
     labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
 
     def scores():
         model = fit(docs, labels)
-        return model.known.others is None, sorted((r.doc_id, r.score) for r in score_toxicity(docs, model).collect())
+        rows = score_toxicity(docs, model).collect()
+        assert all((r.key, r.others, r.found) == (r.doc_id + 1, "mine", None) for r in rows)
+        return model.known.others is None, sorted((r.doc_id, r.score) for r in rows)
 
     all_common, expected = scores()
     monkeypatch.setattr(toxicity_module, "COMMON_WORDS", 40)
@@ -74,3 +79,22 @@ def test_labelled_rows_are_counted_or_calibrate(spark, monkeypatch):
     monkeypatch.setattr(toxicity_module, "count_contexts", lambda texts: counted.append(texts.where("toxic is not null").count()) or count_contexts(texts))
     fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), calibration_rows=30)
     assert counted == [370]
+
+
+def test_word_ratios_by_the_formula(spark):
+    """Sentences made up for the test; every ratio is computed again with plain Python counts."""
+    toxic, ordinary, unlabelled = ["you fool fool", "a fool", "rude words", "rude fool"], ["a friend", "you friend", "kind words", "a b c", "a walk"], ["a new word", "rude"]
+    rows = [(t, kind) for kind, texts in ((1, toxic), (0, ordinary), (None, unlabelled)) for t in texts]
+    counts = count_contexts(spark.createDataFrame(rows, "text string, toxic int"))
+    ratios, unseen = log_ratios(counts)
+    found = sorted(r.ratio for r in ratios.collect())
+    held = {kind: Counter(w for t, k in rows if k == kind for w in set(t.split())) for kind in (0, 1)}
+    every = Counter(w for t, _ in rows for w in set(t.split()))
+    chance, backoff = {}, {}
+    for kind, words in held.items():
+        once, twice = (sum(n == k for n in words.values()) for k in (1, 2))
+        discount = (once + 1) / (once + 2 * twice + 2)
+        backoff[kind] = (discount * len(words) + 1) / (words.total() + 1)
+        chance[kind] = {w: max(words[w] - discount, 0) / (words.total() + 1) + backoff[kind] * (every[w] + 0.5) / (every.total() + 0.5 * len(every)) for w in every}
+    expected = sorted(math.log(chance[1][w] / chance[0][w]) for w in every if held[0][w] or held[1][w])
+    assert found == pytest.approx(expected) and unseen == pytest.approx(math.log(backoff[1] / backoff[0]))

@@ -101,9 +101,11 @@ def _divided(ratios: DataFrame, unseen: float) -> WordRatios:
     n, total = ratios.agg(F.count("word"), F.sum("total")).first()
     often = F.col("total") * COMMON_WORDS > F.lit(total)  # fewer than COMMON_WORDS words can be
     few = n <= COMMON_WORDS
-    common = (ratios if few else ratios.where(often)).select("word", "ratio").toPandas().sort_values("word")
+    common = (ratios if few else ratios.where(often)).select("word", "ratio").toArrow()  # two numbers a word, never rows of Python objects
+    words, values = common.column("word").to_numpy(), common.column("ratio").to_numpy()
+    order = np.argsort(words)
     last = np.iinfo(np.int64).max  # so that a search always ends at an entry
-    return WordRatios(np.append(common["word"].to_numpy(np.int64), last), np.append(common["ratio"].to_numpy(float), np.nan), None if few else ratios.where(~often).select("word", "ratio"), unseen)
+    return WordRatios(np.append(words[order], last), np.append(values[order], np.nan), None if few else ratios.where(~often).select("word", "ratio"), unseen)
 
 
 def _common_ratios(hashes: np.ndarray, words: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -123,12 +125,12 @@ def _other_ratios(docs: DataFrame, known: WordRatios, shared, text: str) -> Data
         for batch in batches:
             for row, end, hashes, place, owner in _chunk_words(batch.column(1)):
                 rare = np.isnan(_common_ratios(hashes, *shared.value))[place]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row).take(pa.array(owner[rare])), pa.array(hashes[place[rare]])], names=["_key", "word"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row).take(pa.array(owner[rare])), pa.array(hashes[place[rare]])], names=["key", "word"])
 
-    held = docs.select(_text_key(text).alias("_key"), F.col(text).alias("text")).mapInArrow(run, "_key struct<x: long, y: long>, word long")
+    held = docs.select(_text_key(text).alias("key"), F.col(text).alias("text")).mapInArrow(run, "key struct<x: long, y: long>, word long")
     # A set, since copies of a text bring the same words again.
-    found = held.join(known.others, "word").groupBy("_key").agg(F.collect_set(F.struct("ratio", "word")).alias("_found"))
-    return found.select("_key", F.sort_array("_found")["ratio"].alias("_others"))
+    found = held.join(known.others, "word").groupBy("key").agg(F.collect_set(F.struct("ratio", "word")).alias("found"))
+    return found.select("key", F.sort_array("found")["ratio"].alias("others"))
 
 
 def _with_features(docs: DataFrame, known: WordRatios, text: str = "text") -> DataFrame:
@@ -138,7 +140,7 @@ def _with_features(docs: DataFrame, known: WordRatios, text: str = "text") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, hashes, place, owner in _chunk_words(batch.column(text)):
+            for row, end, hashes, place, owner in _chunk_words(batch.column(0).field(text)):
                 n = np.bincount(owner, minlength=end - row)
                 values = _common_ratios(hashes, *shared.value)[place]
                 common = ~np.isnan(values)
@@ -149,22 +151,22 @@ def _with_features(docs: DataFrame, known: WordRatios, text: str = "text") -> Da
                 ends = np.append(0, np.cumsum(np.bincount(owner[top], minlength=end - row))).astype(np.int32)
                 best = pa.ListArray.from_arrays(pa.array(ends), pa.array(values[order][top]))
                 columns = [pa.array(n), pa.array(n - np.diff(first)), pa.array(np.bincount(owner, values, end - row).astype(float)), best]
-                rows = batch.slice(row, end - row)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.StructArray.from_arrays(columns, ["n", "missing", "total", "best"])], names=[*rows.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.StructArray.from_arrays(columns, ["n", "missing", "total", "best"])], names=["doc", "found"])
 
+    # The caller's columns travel in one, so that none can clash with those added here.
+    docs = docs.select(F.struct(*[f"`{f.name}`" for f in kept]).alias("doc"))
     evidence = T.StructType.fromDDL("n long, missing long, total double, best array<double>")
-    docs = docs.select(*[f"`{f.name}`" for f in kept])
-    found = docs.mapInArrow(run, T.StructType([*kept, T.StructField("score", evidence)]))
+    found = docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("found", evidence)]))
     others = F.array().cast("array<double>")
     if known.others is not None:
-        found = found.withColumn("_key", _text_key(text)).join(_other_ratios(docs, known, shared, text), "_key", "left")
-        others = F.coalesce("_others", others)
-    unseen, n = F.col("score.missing") - F.size(others), F.greatest("score.n", F.lit(1))
-    best = F.concat("score.best", others, F.array_repeat(F.lit(known.unseen), F.least(unseen, F.lit(TELLING)).cast("int")))
+        found = found.withColumn("key", _text_key(f"doc.{text}")).join(_other_ratios(docs, known, shared, f"doc.{text}"), "key", "left")
+        others = F.coalesce("others", others)
+    unseen, n = F.col("found.missing") - F.size(others), F.greatest("found.n", F.lit(1))
+    best = F.concat("found.best", others, F.array_repeat(F.lit(known.unseen), F.least(unseen, F.lit(TELLING)).cast("int")))
     best = F.slice(F.sort_array(best, asc=False), 1, TELLING)
-    total = F.col("score.total") + _sum(others) + unseen * F.lit(known.unseen)
+    total = F.col("found.total") + _sum(others) + unseen * F.lit(known.unseen)
     features = F.array(F.coalesce(F.get(best, F.lit(0)), F.lit(0.0)), _sum(best), total / n, total / F.sqrt(n), F.log(n))
-    return found.select(*[f"`{f.name}`" for f in kept], features.alias("score"))
+    return found.select("doc.*", features.alias("score"))
 
 
 def _sum(values: Column) -> Column:
