@@ -30,8 +30,10 @@ from pyspark.sql import types as T
 from vellum.llm.arrays import ALPHANUMERIC_WORDS, Words, distinct, text_chunks
 from vellum.llm.language_id import held_out
 from vellum.llm.staging import Staging
+from vellum.operators.enrich import broadcast_if_small
 
 COMMON_WORDS = 2_000_000
+BROADCAST_LABELS = 2_000_000
 CALIBRATION_ROWS = 20_000
 TELLING = 3
 CLASSES = ("ordinary", "toxic")
@@ -206,7 +208,9 @@ def fit(docs: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_
     last = known.where(quarter).select(place.alias("place")).orderBy("place").limit(calibration_rows).agg(F.max("place")).first()[0]
     aside = quarter & (place <= F.lit(last)) if last is not None else F.lit(False)
     texts = docs.select("doc_id", "text")
-    counts = stages.save(count_contexts(texts.join(known.where(~aside), "doc_id", "left").select("text", "toxic")))
+    # Labels are sent to the texts while they are few, which saves shuffling the texts.
+    learnt = broadcast_if_small(known.where(~aside), BROADCAST_LABELS)
+    counts = stages.save(count_contexts(texts.join(learnt, "doc_id", "left").select("text", "toxic")))
     documents = counts.where("word is null").first()
     documents = np.array([documents[c] if documents else 0 for c in CLASSES])
     ratios = _divided(*log_ratios(counts))
