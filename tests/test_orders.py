@@ -9,14 +9,16 @@ from tests.helpers import assert_same_rows, duck_rows, spark_rows
 from vellum.operators.quality import reconcile
 from vellum.operators.versions import monthly_close_restatement, order_history
 from vellum.plans import orders, orders_sql
+from vellum.plans.curated_table import CuratedTable, curated_table_publish_query
 from vellum.plans.orders import audit, load_with_quarantine
-from vellum.sources.tables import PURCHASES_SCHEMA, read_purchases
+from vellum.sources.tables import PRODUCTS_SCHEMA, PURCHASES_SCHEMA, read_purchases
 
 CASES = {
     "monthly_close_restatement": (orders.monthly_close_restatement_query, orders_sql.MONTHLY_CLOSE_RESTATEMENT_SQL),
     "order_history": (orders.order_history_query, orders_sql.ORDER_HISTORY_SQL),
     "customer_retention_cohorts": (orders.customer_retention_cohorts_query, orders_sql.CUSTOMER_RETENTION_COHORTS_SQL),
     "product_scorecard": (orders.product_scorecard_query, orders_sql.PRODUCT_SCORECARD_SQL),
+    "curated_table_publish": (curated_table_publish_query, orders_sql.CURATED_TABLE_PUBLISH_SQL),
     "purchase_quarantine_load": (orders.purchase_quarantine_load_query, orders_sql.PURCHASE_QUARANTINE_LOAD_SQL),
 }
 
@@ -66,3 +68,34 @@ def test_reconciliation_pairs_rows_one_to_one(spark):
     found = {r.country: tuple(r)[1:] for r in reconcile(one, two, "country").collect()}
     assert found == {"DE": (3, 3, 1, 1), None: (1, 0, 1, 0), "FR": (0, 1, 0, 1), "": (1, 1, 0, 0)}
     assert audit(one, two).columns == ["country", "curated_rows", "stored_rows", "missing_rows", "extra_rows"]
+
+
+def test_a_stopped_load_leaves_the_old_table_whole(spark, tmp_path, monkeypatch):
+    when = "2024-01-05 10:00:00"
+    products = spark.createDataFrame([("P1", "Cup", "Home", None), ("P1", "Cup v2", "Home", None)], PRODUCTS_SCHEMA)
+    early = landed(spark, ("A", 1, when, "2024-01-05"), ("B", 3, when, "2024-01-06"))
+    everything = early.unionByName(landed(spark, ("B", 2, when, "2024-01-06"), ("A", 4, when, "2024-02-01"), ("C", 3, when, "2024-02-02")))
+    table = CuratedTable(spark, str(tmp_path / "curated"))
+    assert table.read() is None
+    table.load(early, products)
+    old = spark_rows(table.read())
+    table.load(early, products)  # nothing new has landed
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table.table, "write_aside", lambda rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.load(everything, products)
+    assert table.prepare(everything, products) is not None  # written, and stopped before it was published
+    assert len(old) == 4 and spark_rows(table.read()) == old and table.table.log().count() == 1
+    for _ in range(2):
+        table.load(everything, products)
+    assert {(r.order_id, r.quantity, r.product_name) for r in table.read().collect()} == {(o, n, name) for o, n in (("A", 4), ("B", 2), ("C", 3)) for name in ("Cup", "Cup v2")}
+    last = table.table.latest()
+    assert (last.version, last.rows, last.orders, last.new_orders, last.changed_orders) == (2, 6, 3, 1, 2)
+
+
+def test_fields_of_another_stored_type(spark, tmp_path):
+    rows = [("A", "3", 1, "x"), ("B", "three", 2, None), ("C", None, None, "2024-01-01 00:00:00")]
+    spark.createDataFrame(rows, "order_id string, quantity string, price long, ingested_at string").write.parquet(str(tmp_path / "purchases.parquet"))
+    found = read_purchases(spark, str(tmp_path))
+    assert found.schema == PURCHASES_SCHEMA
+    assert {(r.order_id, r.quantity, r.price, r.ingested_at is None, r.country) for r in found.collect()} == {("A", 3, 1.0, True, None), ("B", None, 2.0, True, None), ("C", None, None, False, None)}

@@ -50,6 +50,12 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, which every job assumes."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

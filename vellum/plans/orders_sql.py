@@ -31,6 +31,7 @@ FROM closed c FULL JOIN current t USING (month)
 """
 
 _STATE = "user_id, product_id, quantity, price, order_timestamp, country, order_ts"
+_STATE_FIELDS = ", ".join(f"{c} := {c}" for c in _STATE.split(", "))
 
 # The standing row is looked up anew at every moment at which something landed.
 ORDER_HISTORY_SQL = CURATED_CTES + f""",
@@ -40,7 +41,7 @@ states AS (
   FROM std s JOIN moments m ON s.order_id = m.order_id AND s.ingested_at <= m.moment
 ),
 steps AS (
-  SELECT *, struct_pack({", ".join(f"{c} := {c}" for c in _STATE.split(", "))}) AS state,
+  SELECT *, struct_pack({_STATE_FIELDS}) AS state,
          row_number() OVER (PARTITION BY order_id ORDER BY moment) AS step
   FROM states WHERE rn = 1
 ),
@@ -96,3 +97,23 @@ WHERE len(reasons) > 0
 CURATED_EXPORT_AUDIT_SQL = CURATED_CTES + """
 SELECT country, count(*) AS curated_rows, count(*) AS stored_rows, 0 AS missing_rows, 0 AS extra_rows FROM enriched GROUP BY country
 """
+
+# Every version is made from scratch, from all rows that had landed by the end of its quarter.
+CURATED_TABLE_PUBLISH_SQL = CURATED_CTES + f""",
+loads AS (
+  SELECT date_trunc('quarter', ingested_at) AS quarter, max(ingested_at) AS loaded_until, row_number() OVER (ORDER BY date_trunc('quarter', ingested_at)) AS version
+  FROM purchases GROUP BY 1
+),
+standing AS (
+  SELECT version, s.*, row_number() OVER (PARTITION BY version, order_id ORDER BY {_STANDS}) AS rn
+  FROM std s JOIN loads ON ingested_at <= loaded_until
+),
+states AS (
+  SELECT version, order_id, struct_pack({_STATE_FIELDS}, ingested_at := ingested_at) AS state, greatest(1, (SELECT count(*) FROM dim d WHERE d.product_id = s.product_id)) AS copies
+  FROM standing s WHERE rn = 1
+)
+SELECT CAST(a.version AS INTEGER) AS version, any_value(loaded_until) AS loaded_until, CAST(sum(a.copies) AS BIGINT) AS rows, count(*) AS orders,
+       count(*) FILTER (b.order_id IS NULL) AS new_orders, count(*) FILTER (b.order_id IS NOT NULL AND a.state IS DISTINCT FROM b.state) AS changed_orders
+FROM states a JOIN loads USING (version) LEFT JOIN states b ON a.order_id = b.order_id AND a.version = b.version + 1
+GROUP BY a.version
+"""

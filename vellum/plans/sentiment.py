@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.config import checkpointed, fresh_work_path, work_path
+from vellum.config import checkpointed, fresh_work_path, path_exists, work_path
 from vellum.operators import classify, encoding
 from vellum.operators.cleaning import clean_products
 from vellum.operators.enrich import broadcast_if_small
@@ -149,12 +149,12 @@ def select_model_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, base: str) -> PipelineModel:
-    """The saved sentiment model for ``base``; trained and saved first if absent."""
+    """The saved sentiment model for ``base``; trained and saved first if there is none.
+
+    A model that is there but cannot be read raises its error and stays as it is.
+    """
     path = model_path(spark, base)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return train_model(spark, base, path=path)
+    return PipelineModel.load(path) if path_exists(spark, path) else train_model(spark, base, path=path)
 
 
 def score_reviews_query(spark: SparkSession, base: str) -> DataFrame:

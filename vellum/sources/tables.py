@@ -9,6 +9,7 @@ declared non-null keys are enforced later by :func:`vellum.operators.cleaning.dr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Landed purchase lines.
@@ -50,8 +51,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet under a declared schema; columns bind by name."""
-    return spark.read.schema(schema).parquet(path)
+    """Read Parquet under a declared schema; columns bind by name, and one that is missing is null.
+
+    A column stored under another type is read as it was stored and then cast, so a value
+    that does not fit becomes null and its row is kept.  The files of one table must agree on
+    their stored types, which are taken from one file's footer.
+    """
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    other = {f.name: f.dataType for f in schema if stored.get(f.name, f.dataType) != f.dataType}
+    if not other:
+        return spark.read.schema(schema).parquet(path)
+    as_stored = T.StructType([T.StructField(f.name, stored.get(f.name, f.dataType)) for f in schema])
+    return spark.read.schema(as_stored).parquet(path).withColumns({name: F.col(name).try_cast(kind) for name, kind in other.items()})
 
 
 def read_purchases(spark: SparkSession, base: str) -> DataFrame:
