@@ -1,7 +1,6 @@
 """Values that rounding, caps or loose patterns would change; all inputs are made up for the test."""
 
 import math
-import os
 
 from pyspark.sql import functions as F
 
@@ -10,7 +9,6 @@ from vellum.functions.columns import money_sum, parse_utc_timestamp
 from vellum.functions.stemmers import porter_stems
 from vellum.operators.ordering import running_sum_within_groups
 from vellum.operators.tagging import PUNCTUATION_TAGS
-from vellum.plans.sales_jobs import run_sales_etl
 from vellum.plans.text import stopword_table_query
 
 
@@ -51,13 +49,6 @@ def test_fixed_tags_cover_all_punctuation():
     assert {PUNCTUATION_TAGS[t] for t in ".?!"} == {"."} and PUNCTUATION_TAGS[","] == ","
 
 
-def test_sales_etl_delivers_its_reports(spark, sf0001, tmp_path):
-    result = run_sales_etl(spark, sf0001, str(tmp_path / "curated"))
-    for name, report in result.reports.items():
-        assert spark.read.parquet(os.path.join(str(tmp_path), "curated-reports", name)).count() == report.count()
-    assert "revenue_by_country" in result.reports
-
-
 def test_stop_words_of_all_languages_and_own_rows(spark, tmp_path):
     given = [("en", "the"), ("ar", "في"), ("en", "the")]
     spark.createDataFrame(given, "lang string, word string").write.parquet(str(tmp_path / "stop_words.parquet"))

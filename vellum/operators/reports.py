@@ -92,14 +92,16 @@ def rank_in_country(df: DataFrame) -> DataFrame:
     Ties go by order id.  Uses the balanced global-sort ranking, so a country
     holding most rows is still spread over many tasks.
     """
-    ranked = rank_within_groups(df, "country", amount_order(), rank_col="rank_in_country")
+    rows = df.select("country", "order_id", "total_amount")  # only these are sorted and stored
+    ranked = rank_within_groups(rows, "country", amount_order(), rank_col="rank_in_country")
     return ranked.select("country", "rank_in_country", "order_id", "total_amount")
 
 
 def running_total_by_country(df: DataFrame) -> DataFrame:
     """Cumulative amount within each country in ``rank_in_country`` order."""
+    rows = df.select("country", "order_id", "total_amount")
     out = running_sum_within_groups(
-        df, "country", amount_order(), "total_amount", rank_col="rank_in_country", total_col="running_total"
+        rows, "country", amount_order(), "total_amount", rank_col="rank_in_country", total_col="running_total"
     )
     return out.select("country", "rank_in_country", "order_id", "total_amount", "running_total")
 

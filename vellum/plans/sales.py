@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.config import use_utc
+from vellum.config import checkpointed, use_utc
 from vellum.operators import cleaning, profiling, quality, reports
 from vellum.operators.enrich import add_line_amount, add_price_bucket, enrich_purchases
 from vellum.sources.tables import read_products, read_purchases
@@ -157,7 +157,7 @@ def late_arrival_profile_query(spark: SparkSession, base: str) -> DataFrame:
 
 def row_counts_query(spark: SparkSession, base: str) -> DataFrame:
     purchases, products = _raw(spark, base)
-    clean = cleaning.clean_purchases(purchases)
+    clean = checkpointed(cleaning.clean_purchases(purchases).select(*cleaning.CLEAN_PURCHASE_COLUMNS))  # counted twice, cleaned once
     enriched = enrich_purchases(clean, cleaning.clean_products(products))
     return profiling.row_counts(
         {"purchases": purchases, "products": products, "clean_purchases": clean, "enriched": enriched}

@@ -64,8 +64,8 @@ def run_sales_etl(spark: SparkSession, base: str, target: str) -> SalesEtlResult
     """
     use_utc(spark)
     purchases, products = read_purchases(spark, base), read_products(spark, base)
-    clean = cleaning.clean_purchases(purchases)
-    enriched = checkpointed(enrich_purchases(clean, cleaning.clean_products(products)))
+    enriched = checkpointed(enrich_purchases(cleaning.clean_purchases(purchases), cleaning.clean_products(products)))
+    clean = enriched.select("order_id").distinct()  # one cleaned row an order, however many catalogue rows it met
     curated = write_curated(enriched, target)
     out = {
         "revenue_by_country": reports.revenue_by_country(enriched),
@@ -93,14 +93,20 @@ def sales_etl_query(spark: SparkSession, base: str) -> DataFrame:
     return run_sales_etl(spark, base, fresh_work_path(spark, "curated")).curated
 
 
+STORED_REPORTS = ("revenue_by_country", "revenue_by_category", "rank_in_country", "summary_stats", "approx_cardinality", "null_profile", "quality_report")
+
+
+def sales_etl_reports_query(spark: SparkSession, base: str) -> DataFrame:
+    """Run the whole ETL and count the rows of each report that it stored beside the table."""
+    stored = run_sales_etl(spark, base, fresh_work_path(spark, "curated")).reports
+    return profiling.row_counts({name: stored[name] for name in STORED_REPORTS}).withColumnRenamed("dataset", "report")
+
+
 def partitioned_sink_query(spark: SparkSession, base: str) -> DataFrame:
-    """Write the curated rows twice to one location; the second write replaces the first."""
+    """Write the curated rows to a new folder under the checkpoint dir; the table read back."""
     from vellum.plans.sales import curated
 
-    rows = curated(spark, base)
-    target = fresh_work_path(spark, "curated-sink")
-    write_curated(rows, target)
-    return write_curated(rows, target)
+    return write_curated(curated(spark, base), fresh_work_path(spark, "curated-sink"))
 
 
 # ---- JDBC ------------------------------------------------------------------

@@ -311,3 +311,10 @@ SELECT versions, count(*) AS orders, count(*) FILTER (WHERE contents > 1) AS cor
        CAST(max(span) AS BIGINT) AS max_landing_span_seconds
 FROM per_order GROUP BY versions
 """
+
+SALES_ETL_REPORTS_SQL = CURATED_CTES + """
+SELECT 'revenue_by_country' AS report, count(*) AS rows FROM (SELECT DISTINCT country FROM enriched) UNION ALL
+SELECT 'revenue_by_category', count(*) FROM (SELECT DISTINCT category FROM enriched) UNION ALL
+SELECT 'rank_in_country', count(*) FROM enriched UNION ALL
+SELECT * FROM (VALUES ('summary_stats', 3), ('approx_cardinality', 1), ('null_profile', 14), ('quality_report', 3))
+"""

@@ -182,6 +182,14 @@ def classification_report_query(spark: SparkSession, base: str) -> DataFrame:
     return classify.classification_report(test_predictions(spark, base))
 
 
+def misclassified_reviews_query(spark: SparkSession, base: str) -> DataFrame:
+    """Test reviews that the saved model gets wrong or cannot judge, the surest mistakes first."""
+    wrong = test_predictions(spark, base).where(~F.col("predicted").eqNullSafe(F.col("label")))
+    found = wrong.select("review_id", "label", "predicted", F.array_max("probabilities").alias("confidence"))
+    texts = reviews(spark, base).select("review_id", "text")
+    return found.join(texts, "review_id").select("review_id", "text", "label", "predicted", "confidence").orderBy(F.desc_nulls_last("confidence"), "review_id")
+
+
 def predict_sentiment(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
     """``(review_id, clean_text, label_name, prob_negative, prob_positive)``."""
     decoded = classify.decode(classify.score(model, cleaned.withColumn("_clean", F.col("clean_text"))))
