@@ -29,7 +29,7 @@ def test_matches_equal_a_search_of_all_windows(spark):
     def some(n):
         return " ".join(rng.choices(["the", "A", "é", "x1", "of", "on"], k=n))
 
-    items = [(k, some(rng.choice([12, 25, 40]))) for k in range(20)] + [(90, None), (91, "?!"), (92, "x1, the of ON é"), (93, "Zulu"), (3, some(14))]
+    items = [(k, some(rng.choice([12, 25, 40]))) for k in range(20)] + [(90, None), (91, "?!"), (92, "x1, the of ON é"), (93, "Zulu"), (3, some(14)), (None, some(13))]
     docs = []
     for k in range(150):
         parts = [some(rng.randrange(30))]

@@ -1,6 +1,7 @@
 """Language identification: the forward sum by hand, held-out accuracy, odd texts."""
 
 import os
+import time
 from itertools import product
 
 import numpy as np
@@ -31,6 +32,24 @@ def test_word_score_sums_all_segmentations():
     assert -200 < found[1, 0] < -20
 
 
+def test_long_words_are_scored_in_blocks():
+    """Letters drawn for the test, as in encoded data."""
+    pieces = vocabulary()
+    rng = np.random.default_rng(5)
+    chances = np.append(rng.random((len(pieces), 3)) * 0.01, np.zeros((1, 3)), 0)
+    model = SegmentModel(pieces, ["x", "y", "z"], chances)
+    for size in (1, 11, 600, 3000):
+        word = rng.choice(np.frombuffer("abcdeéstuvT".encode(), np.uint8), size)
+        (_, cut), = model._cut(word, np.array([0]), np.array([size]))
+        alpha, scales = model._forward(cut)
+        assert np.allclose(model.long_word_score(word), (np.log(alpha[-1]) + scales[-1])[0])
+    began = time.process_time()
+    word = rng.integers(97, 123, 1_000_000).astype(np.uint8)
+    found = model.word_scores(word, Words(word, np.array([0, len(word)]), LETTER_WORDS))
+    assert np.isfinite(found).all() and (found < 0).all()
+    assert time.process_time() - began < 30
+
+
 def test_held_out_accuracy(spark):
     base = os.path.join(data_root(), "sf0.01")
     docs = spark.read.parquet(f"{base}/documents.parquet")

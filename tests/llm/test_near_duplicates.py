@@ -62,7 +62,7 @@ def test_links_equal_brute_force(spark, monkeypatch, paired_rows):
     assert len(found) == len(rows) + 2
     for row in found:
         if row.doc_id is None:
-            assert row.component_id is None or row.kept is not None
+            assert (row.component_id, row.kept) == (None, True)
         else:
             assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), expected[row.doc_id], expected[row.doc_id] == row.doc_id)
     assert near_duplicates(df.where("false")).count() == 0

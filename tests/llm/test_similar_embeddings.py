@@ -16,7 +16,7 @@ def expected_links(vectors):
     return alike
 
 
-def test_recall_on_the_sample_table(spark, monkeypatch):
+def test_all_links_of_the_sample_table(spark, monkeypatch):
     monkeypatch.setattr(module, "CELL_ROWS", 100)
     monkeypatch.setattr(module, "BLOCK_ROWS", 300)
     df = spark.read.parquet(os.path.join(data_root(), "sf0.1", "embeddings.parquet"))
@@ -25,8 +25,19 @@ def test_recall_on_the_sample_table(spark, monkeypatch):
     expected = dict(zip(rows["vec_id"], alike.sum(1), strict=True))
     found = {r.vec_id: r.n_links for r in similar_embeddings(df).collect()}
     assert set(found) == set(expected)
-    assert all(found[k] <= expected[k] for k in found)
-    assert sum(found.values()) >= 0.98 * alike.sum()
+    assert found == expected
+
+
+def test_every_link_in_few_dimensions(spark, monkeypatch):
+    """Vectors made up for the test: with few dimensions, many pairs lie across the border of two cells."""
+    monkeypatch.setattr(module, "CELL_ROWS", 50)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1500, 4))
+    vectors = np.concatenate([vectors, vectors[:500] + 0.1 * rng.normal(size=(500, 4))])
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in similar_embeddings(df).collect()}
+    assert [found[k] for k in range(len(vectors))] == expected_links(vectors).sum(1).tolist()
+    assert sum(r.n_links for r in similar_embeddings(df, margin=0.05).collect()) < sum(found.values())
 
 
 def test_odd_vectors(spark):

@@ -9,8 +9,8 @@ A turn is written ``<|turn|>role<|text|>text<|end|>``.  Inside roles and texts,
 ``parse`` takes away again; control strings in the data thus stay data.
 
 Rows of a conversation are ordered by turn, then role and text; repeated rows are
-turns of their own.  Null roles and texts are empty, and rows with a null key form
-one conversation.  An example holds its whole context, so a conversation must fit
+turns of their own.  Null roles and texts are empty, and a row with a null key is a
+conversation of its own.  An example holds its whole context, so a conversation must fit
 into one row.
 """
 
@@ -64,7 +64,9 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     """
     key = F.col("conv_id").cast("long")
     row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    chats = conversations.select(key.alias("conv_id"), row.alias("row")).groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("turns"))
+    rows = conversations.select(key.alias("conv_id"), row.alias("row"))
+    chats = rows.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("turns"))
+    chats = chats.unionByName(rows.where("conv_id is null").select("conv_id", F.array("row").alias("turns")))
     chats = chats.select("conv_id", F.transform("turns", lambda t: t["role"]).alias("roles"), F.transform("turns", lambda t: t["text"]).alias("texts"))
     names = ["conv_id", "example", "n_examples", "formatted", "loss_start", "loss_end"]
     types = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.int32()]
@@ -95,6 +97,7 @@ def describe_examples(examples: DataFrame) -> DataFrame:
     """What the formatted examples say when read back, for each conversation.
 
     Turns come from the last example, which holds them all; trainable text from every one.
+    Conversations without a key cannot be told apart here and are left out.
     """
     names = ["conv_id", "example", "n_turns", "turns_sha256", "trainable", "characters"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.int64()]
@@ -109,7 +112,7 @@ def describe_examples(examples: DataFrame) -> DataFrame:
             if rows:
                 yield _batch(rows, names, types)
 
-    read = examples.mapInArrow(run, "conv_id long, example int, n_turns long, turns_sha256 string, trainable string, characters long")
+    read = examples.where("conv_id is not null").mapInArrow(run, "conv_id long, example int, n_turns long, turns_sha256 string, trainable string, characters long")
     loss = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "trainable"))), lambda e: e["trainable"]), "")
     whole = read.groupBy("conv_id").agg(F.max("n_turns").alias("n_turns"), F.max("turns_sha256").alias("turns_sha256"), loss.alias("loss"), F.sum("characters").alias("formatted_chars"))
     return whole.select(

@@ -27,18 +27,21 @@ def connected_components(edges: DataFrame, stages: Staging) -> DataFrame:
     ``edges`` has two long columns, ``a`` and ``b``; loops are ignored.  Each step hangs
     the neighbours of a node under their smallest one (first the larger neighbours, then
     the smaller), until only stars are left.  That takes about as many steps as the
-    logarithm of the longest path, and no node's neighbours ever meet in one row.
+    logarithm of the longest path, and no node's neighbours ever meet in one row.  The
+    smallest neighbours are written before they are joined, so that Spark joins two shuffled
+    tables and can split the many neighbours of a busy node among tasks.
     """
     now = stages.save(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = _mark(now)
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        low = stages.save(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")))
+        large = stages.save(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        stages.drop(low)
+        low = stages.save(large.groupBy("a").agg(F.min("b").alias("low")))
         small = large.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         then = stages.save(small.select("e.a", "e.b").where("a <> b").distinct())
-        stages.drop(now)
+        stages.drop(now, large, low)
         before, mark, now = mark, _mark(then), then
         if mark == before:
             break

@@ -7,11 +7,13 @@ could be found there.  Neighbouring finds join into the longest verbatim matches
 
 A match has at least ``WINDOW`` words, or all words of a shorter item.  Words are
 runs of ASCII letters, digits and non-ASCII characters, with A-Z as a-z.  Documents
-and items without words match nothing; repeated rows are each reported.
+and items without words match nothing; repeated rows are each reported.  An item without an
+id is searched for like any other, and its matches have a null ``item_id``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,7 +59,7 @@ class ItemSuffixes:
             base += len(words.hashes)
         hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
         starts, self.owner, self.begins, self.lengths = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (starts, owner, begins, lengths))
-        self.ids = items.column("item_id").to_numpy()
+        self.ids = items.column("item_id").combine_chunks()
         self.low = _keys(hashes, starts, starts + self.lengths, 0)
         self.high = _keys(hashes, starts, starts + self.lengths, 2**64 - 1)
         self.opening = int(min(OPENING, self.lengths.min(initial=OPENING)))
@@ -91,6 +93,9 @@ class ItemSuffixes:
         return np.stack([doc, item, begin, start - words.first[doc], rows[3, last] - start + length])
 
 
+_suffixes: dict[str, ItemSuffixes] = {}
+
+
 def _item_blocks(benchmark: DataFrame, characters: int) -> Iterator[pa.Table]:
     """The benchmark in blocks of about ``characters``, so that neither the driver nor a task holds more."""
     rows, size = [], 0
@@ -116,15 +121,18 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
     schema = T.StructType([*kept, *(T.StructField(n, T.LongType()) for n in names[:2]), T.StructField(names[2], T.ArrayType(struct))])
     found = docs.select(*[f"`{f.name}`" for f in kept])
     for block in _item_blocks(benchmark, block_characters):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+        shared, mark = docs.sparkSession.sparkContext.broadcast(block), uuid.uuid4().hex
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            suffixes = ItemSuffixes(shared.value)
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, mark=mark) -> Iterator[pa.RecordBatch]:
+            if mark not in _suffixes:  # one block at a time stays in a worker, for all its tasks
+                _suffixes.clear()
+                _suffixes[mark] = ItemSuffixes(shared.value)
+            suffixes = _suffixes[mark]
             for batch in batches:
                 for row, end, data, offsets in text_chunks(batch.column(text)):
                     words = Words(data, offsets, ALPHANUMERIC_WORDS)
                     doc, item, begin, start, length = suffixes.matches(words)
-                    columns = [suffixes.ids[item], begin, start, length]
+                    ids, columns = suffixes.ids.take(pa.array(item)), [begin, start, length]
                     rows = batch.slice(row, end - row)
                     if "matches" in rows.schema.names:  # of earlier blocks
                         earlier = rows.column("matches")
@@ -132,13 +140,15 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
                         doc = np.concatenate([np.repeat(np.arange(len(rows)), sizes), doc])
                         order = np.argsort(doc, kind="stable")
                         doc = doc[order]
-                        columns = [np.concatenate([f.to_numpy(zero_copy_only=False), c])[order] for f, c in zip(earlier.flatten().flatten(), columns, strict=True)]
+                        earlier_ids, *fields = earlier.flatten().flatten()
+                        ids = pa.concat_arrays([earlier_ids, ids]).take(pa.array(order))
+                        columns = [np.concatenate([f.to_numpy(zero_copy_only=False), c])[order] for f, c in zip(fields, columns, strict=True)]
                     change = np.zeros(len(words.hashes) + 1, np.int64)
-                    np.add.at(change, columns[2] + words.first[doc], 1)
-                    np.add.at(change, columns[2] + columns[3] + words.first[doc], -1)
+                    np.add.at(change, columns[1] + words.first[doc], 1)
+                    np.add.at(change, columns[1] + columns[2] + words.first[doc], -1)
                     hit = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])[words.first]
                     bounds = np.searchsorted(doc, np.arange(len(rows) + 1)).astype(np.int32)
-                    lists = pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], _FIELDS))
+                    lists = pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays([ids, *(pa.array(c, pa.int64()) for c in columns)], _FIELDS))
                     yield pa.RecordBatch.from_arrays(
                         [*rows.columns[: len(kept)], pa.array(np.diff(words.first), pa.int64()), pa.array(np.diff(hit), pa.int64()), lists],
                         names=[*rows.schema.names[: len(kept)], *names],

@@ -7,7 +7,11 @@ learned by expectation maximisation from labelled texts.
 
 Words are runs of ASCII letters and non-ASCII characters, with A-Z as a-z.  A null
 text, or one without any letter, is ``und`` with score 0.  If nothing is labelled,
-every text is.  Ties go to the language that sorts first.
+every text is.  Ties go to the language that sorts first, and repeated rows are each judged.
+
+Encoded data and languages without spaces make very long words.  Those are cut into
+blocks that are worked through side by side, each from every state in which it could
+begin, and then joined; the sum over all segmentations is the same.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ from vellum.llm.arrays import LETTER_WORDS, Numbering, RollingHash, Words, disti
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 UNKNOWN = "und"
 LONGEST_PIECE = 12
+LONG_WORD = 4096
+LEARNT_WORD = 1 << 14
+BLOCK = 512
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(901))
@@ -88,6 +95,43 @@ class SegmentModel:
                 scales[max(0, end - LONGEST_PIECE) : end + 1] += np.log(low)
         return alpha, scales
 
+    def long_word_score(self, word: np.ndarray) -> np.ndarray:
+        """The logarithm of one word's probability in each language, block by block.
+
+        How a word goes on depends only on the probabilities of its last ``LONGEST_PIECE``
+        beginnings, and linearly, so a block is a matrix between those.
+        """
+        back, languages = LONGEST_PIECE, len(self.languages)
+        text = np.concatenate([np.zeros(back, np.uint8), [32], _FOLD[word]]).astype(np.uint8)  # nothing begins in the zeros
+        state, score = np.zeros((back, languages)), np.zeros(languages)
+        state[-1] = 1
+        at = back
+        while at < len(text):
+            length = min(BLOCK, len(text) - at)
+            blocks = min(1 + 500_000 // (length * languages), (len(text) - at) // length)
+            rolling = RollingHash(_BYTES[text[at - back : at + blocks * length]])
+            ends = back + 1 + np.arange(blocks * length)
+            pieces = np.stack([self.index.get_indexer(rolling.of(ends - size, ends)) for size in range(1, back + 1)])
+            chances = self.chances[pieces].reshape(back, blocks, length, languages)  # no piece is -1, the last row
+            # recent[k]: beginnings that end k steps back, for each block, state it begins in, and language
+            recent = np.zeros((back, blocks, back, languages))
+            recent[np.arange(back), :, back - 1 - np.arange(back)] = 1
+            logs = np.zeros((blocks, languages))
+            for step in range(length):
+                now = np.einsum("kbsl,kbl->bsl", recent, chances[:, :, step])
+                recent = np.concatenate([now[None], recent[:-1]])
+                if step % 16 == 15 or step == length - 1:
+                    high = np.maximum(recent.max((0, 2)), 1e-300)
+                    recent /= high[None, :, None]
+                    logs += np.log(high)
+            for block in range(blocks):
+                state = np.einsum("ksl,sl->kl", recent[::-1, block], state)
+                high = np.maximum(state.max(0), 1e-300)
+                state /= high
+                score += np.log(high) + logs[block]
+            at += blocks * length
+        return score + np.log(np.maximum(state[-1], 1e-300))
+
     def word_scores(self, data: np.ndarray, words: Words) -> np.ndarray:
         """The logarithm of each word's probability in each language; distinct words are scored once."""
         hashes, first, inverse = distinct(words.hashes)
@@ -98,20 +142,32 @@ class SegmentModel:
             at, n = first[new], self.known.size
             while len(self.table) < n + len(new):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            for part, pieces in self._cut(data, words.starts[at], words.ends[at]):
+            starts, ends = words.starts[at], words.ends[at]
+            long = ends - starts > LONG_WORD
+            for k in np.flatnonzero(long):
+                self.table[n + k] = self.long_word_score(data[starts[k] : ends[k]])
+            short = np.flatnonzero(~long)
+            for part, pieces in self._cut(data, starts[short], ends[short]) if len(short) else ():
                 alpha, scales = self._forward(pieces)
-                self.table[n + part] = np.log(np.maximum(alpha[-1], 1e-300)) + scales[-1]
+                self.table[n + short[part]] = np.log(np.maximum(alpha[-1], 1e-300)) + scales[-1]
             self.known.add(hashes[new])
         return self.table[self.known.find(hashes)[inverse]]
 
     def expected_counts(self, data: np.ndarray, words: Words) -> np.ndarray:
-        """How often each piece is used, over all segmentations by their probability, per language."""
+        """How often each piece is used, over all segmentations by their probability, per language.
+
+        Words longer than ``LEARNT_WORD`` count as several, cut there.
+        """
         counts = np.zeros_like(self.chances)
         _, first, inverse = distinct(words.hashes)
         times = np.bincount(inverse, minlength=len(first))
         if not len(first):
             return counts
-        for part, pieces in self._cut(data, words.starts[first], words.ends[first]):
+        starts, ends = words.starts[first], words.ends[first]
+        parts = -(-(ends - starts) // LEARNT_WORD)
+        place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts, ends, times = np.repeat(starts, parts) + place * LEARNT_WORD, np.repeat(ends, parts), np.repeat(times, parts)
+        for part, pieces in self._cut(data, starts, np.minimum(starts + LEARNT_WORD, ends)):
             _, n, width = pieces.shape
             alpha, scales = self._forward(pieces)
             scales -= np.log(np.maximum(alpha[-1], 1e-300)) + scales[-1]

@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     stages.drop(members, sets)
     component = F.coalesce("component", "node", "key")
     own = classes.select("x", "y", "node")
-    found = signed.drop("bands").join(own, ["x", "y"], "left").join(labels, "node", "left").withColumn("component_id", component)
+    found = signed.drop("bands").join(own, ["x", "y"], "left").join(labels, "node", "left").withColumn("component_id", F.when(F.col("key").isNotNull(), component))
     return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id", F.coalesce(F.col("key") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 

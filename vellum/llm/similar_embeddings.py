@@ -2,8 +2,9 @@
 
 Vectors belong to the cell whose centre is nearest.  A vector close to the border of a
 lower-numbered cell also visits that cell, so each pair is compared at most once and
-pairs across a border are found too.  At ``MARGIN`` 0.15 a pair at a cosine of 0.95 is
-missed only if its difference points straight across the border; 0.32 would miss none.
+pairs across a border are found too.  How close is set by ``margin``: two unit vectors at
+the least cosine are ``sqrt(2 - 2 * least)`` apart, and with that margin, the default, no pair
+is missed.  A smaller one saves visits, and misses pairs that lie straight across a border.
 Large cells are cut into blocks, and every two blocks are compared in a task of their own.
 
 Cosines are computed in double precision.  Vectors that are null or zero, or hold null
@@ -28,7 +29,6 @@ CELL_ROWS = 1_000
 MOST_CELLS = 2_000
 BLOCK_ROWS = 1_500
 VISITOR_ROWS = 3_000
-MARGIN = 0.15
 
 
 def spherical_centres(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -52,7 +52,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _place(vectors: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
+def _place(vectors: DataFrame, centres: dict[int, np.ndarray], margin: float) -> DataFrame:
     """``node``, ``cell``, ``home`` and unit ``vector`` for a vector's own cell and those it visits."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
@@ -68,7 +68,7 @@ def _place(vectors: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
                     near = units @ centre.T
                     own = near.argmax(1)
                     apart = np.sqrt(np.maximum(2 - 2 * centre @ centre.T, 1e-12))
-                    visits = near[np.arange(len(units)), own][:, None] - near <= MARGIN * apart[own]
+                    visits = near[np.arange(len(units)), own][:, None] - near <= margin * apart[own]
                     visits &= np.arange(len(centre)) <= own[:, None]
                     visits[np.arange(len(units)), own] = True
                     who, cell = np.nonzero(visits)
@@ -107,7 +107,7 @@ def _compare(least: float):
     return run
 
 
-def similar_embeddings(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", least: float = 0.95) -> DataFrame:
+def similar_embeddings(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", least: float = 0.95, margin: float | None = None) -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``."""
     spark = vectors.sparkSession
     stages = Staging(spark, "embeddings")
@@ -124,7 +124,7 @@ def similar_embeddings(vectors: DataFrame, key: str = "vec_id", embedding: str =
         if len(some):
             units = _unit(_matrix(some.combine_chunks()))
             centres[width] = spherical_centres(units, int(min(MOST_CELLS, max(1, count // CELL_ROWS), max(1, len(units) // 10))))
-    placed = stages.save(_place(classes, centres))
+    placed = stages.save(_place(classes, centres, (2 - 2 * least) ** 0.5 + 1e-6 if margin is None else margin))
     # The vectors at home in a cell come in blocks of their own, before those of its visitors.
     homes, visitors = F.count_if("home"), F.count_if(~F.col("home"))
     blocks = placed.groupBy("width", "cell").agg(F.ceil(homes / BLOCK_ROWS).cast("int").alias("own"), F.ceil(visitors / VISITOR_ROWS).cast("int").alias("guest"))
