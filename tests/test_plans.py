@@ -40,7 +40,7 @@ def test_text_rules_stay_in_the_jvm(spark, sf001):
 
 def test_dedup_aggregates_map_side(spark, sf001):
     p = plan(cleaning.clean_purchases(read_purchases(spark, sf001)))
-    assert "partial_min_by" in p
+    assert "partial_min(" in p
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
