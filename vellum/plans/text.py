@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.operators import keywords, text, wordforms
+from vellum.config import fresh_work_path
+from vellum.operators import collocations, keywords, search, text, wordforms
 from vellum.sources.corpus import passages, resource, reviews
 
 
@@ -89,6 +90,24 @@ def passage_keywords_query(spark: SparkSession, base: str) -> DataFrame:
     return keywords.keywords(terms, resource(spark, base, "passages").count())
 
 
+def build_search_index(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Replace the word index at ``path`` by one of the passages, and read it."""
+    docs = text.with_sentence_tokens(passages(spark, base, by_id=True).select("passage_id", "text"), abbreviations_of(spark, base))
+    search.write_index(search.postings(docs), path)
+    return search.read_index(spark, path)
+
+
+def passage_search_index_query(spark: SparkSession, base: str) -> DataFrame:
+    """An index in a new folder under the checkpoint dir, read back."""
+    return build_search_index(spark, base, fresh_work_path(spark, "index")).drop("shard")
+
+
+def word_collocations_query(spark: SparkSession, base: str) -> DataFrame:
+    docs = passages(spark, base).select("passage_id", text.normalized_lang("lang").alias("lang"), "text")
+    counts = collocations.neighbour_counts(text.with_sentence_tokens(docs, abbreviations_of(spark, base)), resource(spark, base, "stop_words"))
+    return collocations.collocations(counts)
+
+
 def porter_stems_query(spark: SparkSession, base: str) -> DataFrame:
     return wordforms.stem_table(wordforms.vocabulary(review_alpha_tokens(spark, base)), "porter")
 
