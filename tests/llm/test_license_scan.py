@@ -3,7 +3,7 @@
 import random
 import re
 
-from vellum.llm.license_scan import NOTICES, PHRASES, license_scan_query
+from vellum.llm.license_scan import NOTICES, PHRASES, license_scan_query, scan_licenses
 
 
 def words(text):
@@ -33,3 +33,23 @@ def test_phrases_and_notices(spark, tmp_path):
         assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(","))
     by_id = {r.doc_id: r for r in found}
     assert by_id[305].labels == "bsd" and 0.6 <= by_id[305].score < 1 and by_id[306].labels == ""
+
+
+def test_versions_of_a_license_are_told_apart(spark):
+    # The licenses are made up for the test.
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    common, clause, other = ([word() for _ in range(n)] for n in (90, 25, 70))
+    texts = {"plain-1": common, "plain-2": common + clause, "other": other}
+    licenses = spark.createDataFrame([(" ".join(t), label) for label, t in texts.items()] + [(None, "none"), ("short", "none"), (" ".join(other), "other")], "text string, label string")
+    edited = [w for i, w in enumerate(common + clause) if i % 30 != 7]
+    docs = {
+        1: ["so", *common, "end"], 2: common + clause, 3: edited, 4: common + other + ["and"] * 50 + common + clause,
+        5: other[:30], 6: (other[:3] + ["x"]) * 200, 7: common + common, 8: [],
+    }
+    rows = spark.createDataFrame([(k, " ".join(t), "x") for k, t in docs.items()], "doc_id long, text string, label string")
+    found = {r.key: [(s.label, s.start) for s in sorted(r.spans, key=lambda s: s.start)] for r in scan_licenses(rows, licenses=licenses).collect()}
+    assert found == {
+        1: [("plain-1", 1)], 2: [("plain-2", 0)], 3: [("plain-2", 0)], 4: [("plain-1", 0), ("other", 90), ("plain-2", 210)],
+        5: [], 6: [], 7: [("plain-1", 0), ("plain-1", 90)], 8: [],
+    }
