@@ -50,3 +50,26 @@ def test_odd_vectors(spark):
     assert all(found[k] == (0, k, True) for k in (4, 5, 6, 7, 8, 10, 11))
     assert found[None] == (0, None, True)
     assert similar_embeddings(df.where("false")).count() == 0
+
+
+def test_blocks_hold_bounded_rows_whatever_the_cells(monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_ROWS", 100)
+    sizes = [(4, 0, 60), (4, 1, 30), (4, 2, 30), (4, 3, 950), (4, 4, 10), (8, 0, 5)]
+    packed = module.pack_cells(sizes)
+    assert [p[:2] for p in packed] == [s[:2] for s in sizes]
+    held = {}
+    for (width, cell, block, parts), (_, _, rows) in zip(packed, sizes, strict=True):
+        for part in range(block, block + parts):
+            held[width, part] = held.get((width, part), 0) + rows / parts
+    assert max(held.values()) <= 100
+    assert sorted(held) == [(4, k) for k in range(13)] + [(8, 0)]
+
+
+def test_many_tiles_of_near_copies_are_one_group(spark):
+    """Vectors made up for the test: one direction with a little noise, in more rows than a tile holds."""
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([np.ones((2300, 8)) + 0.01 * rng.normal(size=(2300, 8)), rng.normal(size=(200, 8))])
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in similar_embeddings(df).collect()}
+    assert [found[k].n_links for k in range(len(vectors))] == expected_links(vectors).sum(1).tolist()
+    assert {found[k].component_id for k in range(2300)} == {0}

@@ -21,6 +21,20 @@ def spanning_roots(alike: np.ndarray) -> np.ndarray:
     return root
 
 
+def smallest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For links between ``a`` and ``b``, positions below ``size``, the first position that each can reach."""
+    root = np.arange(size)
+    while True:
+        one, two = root[a], root[b]
+        low = root.copy()
+        np.minimum.at(low, np.maximum(one, two), np.minimum(one, two))
+        while (low[low] != low).any():
+            low = low[low]
+        if (low == root).all():
+            return root
+        root = low
+
+
 def connected_components(edges: DataFrame, stages: Staging) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every node with an edge.
 
