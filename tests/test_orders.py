@@ -93,6 +93,19 @@ def test_a_stopped_load_leaves_the_old_table_whole(spark, tmp_path, monkeypatch)
     assert (last.version, last.rows, last.orders, last.new_orders, last.changed_orders) == (2, 6, 3, 1, 2)
 
 
+def test_a_version_tells_which_rows_its_load_brought(spark, tmp_path):
+    when = "2024-01-05 10:00:00"
+    products = spark.createDataFrame([("P1", "Cup", "Home", None)], PRODUCTS_SCHEMA)
+    early = landed(spark, ("A", 1, when, "2024-01-05"), ("B", 3, when, "2024-01-06"))
+    again = landed(spark, ("B", 3, when, "2024-01-06"), ("A", 4, when, "2024-02-01"), ("C", 3, when, "2024-02-02"))
+    table = CuratedTable(spark, str(tmp_path / "curated"))
+    table.load(early, products)
+    table.load(early.unionByName(again), products)
+    assert {(r.order_id, r.landed) for r in table.table.read().collect()} == {("A", True), ("B", False), ("C", True)}
+    last = table.table.latest()
+    assert (last.orders, last.new_orders, last.changed_orders) == (3, 1, 1) and "landed" not in table.read().columns
+
+
 def test_fields_of_another_stored_type(spark, tmp_path):
     rows = [("A", "3", 1, "x"), ("B", "three", 2, None), ("C", None, None, "2024-01-01 00:00:00")]
     spark.createDataFrame(rows, "order_id string, quantity string, price long, ingested_at string").write.parquet(str(tmp_path / "purchases.parquet"))

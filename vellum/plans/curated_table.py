@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.config import fresh_work_path, use_utc
@@ -49,25 +49,23 @@ class CuratedTable:
         top = landed.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
         if top is None or (last and top <= last["loaded_until_micros"]):
             return None
-        rows = standardize_purchases(landed)
-        before = self.table.read(last) if last else None
-        if before is not None:
-            rows = rows.unionByName(before.select(*CLEAN_PURCHASE_COLUMNS))
-        current = keep_one_per_key(rows, "order_id", SURVIVOR)
-        folder = self.table.write_aside(enrich_purchases(current, clean_products(products)))
-        return PreparedLoad(folder, {"loaded_until_micros": top} | self._compared(self.spark.read.parquet(f"{self.table.path}/{folder}"), before))
-
-    def _compared(self, after: DataFrame, before: DataFrame | None) -> dict:
-        """What a version holds, and how its orders differ from those of the version before."""
-        state = F.struct(*CLEAN_PURCHASE_COLUMNS).alias("state")
-        rows = after.select("order_id", state, F.lit(True).alias("new"))
-        if before is not None:
-            rows = rows.unionByName(before.select("order_id", state, F.lit(False).alias("new")))
-        orders = rows.groupBy("order_id").agg(F.count_if("new").alias("rows"), F.bool_and("new").alias("added"), (F.min("state") != F.max("state")).alias("differs"))
-        found = orders.agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count("order_id").alias("orders"), F.count_if("added").alias("new_orders"), F.count_if("differs").alias("changed_orders")
-        )
-        return found.first().asDict()
+        rows = standardize_purchases(landed).withColumn("landed", F.lit(True))
+        if last:
+            rows = rows.unionByName(self.table.read(last).select(*CLEAN_PURCHASE_COLUMNS, F.lit(False).alias("landed")))
+        current = keep_one_per_key(rows, "order_id", SURVIVOR)  # of equal rows the one that was there before
+        folder = self.table.write_aside(enrich_purchases(current, clean_products(products), keep=["landed"]))
+        return PreparedLoad(folder, {"loaded_until_micros": top} | self._counted(self.spark.read.parquet(f"{self.table.path}/{folder}"), last))
+
+    def _counted(self, after: DataFrame, last: Row | None) -> dict:
+        """What a version holds, and how many of its orders are new or changed since ``last``.
+
+        Orders whose row ``landed`` in this load are new or changed.  No order ever leaves the
+        table, so those that it has more than before are the new ones.
+        """
+        orders = after.groupBy("order_id").agg(F.count(F.lit(1)).alias("rows"), F.bool_or("landed").alias("landed"))
+        found = orders.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count("order_id").alias("orders"), F.count_if("landed").alias("landed")).first()
+        new = found["orders"] - (last["orders"] if last else 0)
+        return {"rows": found["rows"], "orders": found["orders"], "new_orders": new, "changed_orders": found["landed"] - new}
 
     def load(self, purchases: DataFrame, products: DataFrame, until_micros: int | None = None) -> None:
         """Publish a new version with all that has landed, if there is anything new."""
@@ -77,7 +75,8 @@ class CuratedTable:
 
     def read(self) -> DataFrame | None:
         """The table as last published."""
-        return self.table.read()
+        rows = self.table.read()
+        return None if rows is None else rows.drop("landed")
 
 
 def load_by_quarter(spark: SparkSession, base: str, path: str) -> CuratedTable:
