@@ -44,7 +44,7 @@ class PublishedTable:
     def write_aside(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder that no reader sees, and return its name."""
         folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.option("compression", "zstd").parquet(f"{self.path}/{folder}")
         return folder
 
     def publish(self, folder: str, **facts) -> None:
