@@ -55,6 +55,20 @@ def test_treebank_rules(spark):
     assert one(spark, rules.treebank_tokens, "We’ll see. The end.") == ["We", "’ll", "see.", "The", "end", "."]
 
 
+@pytest.mark.parametrize(
+    ("sentence", "tokens"),
+    [
+        ("''s it's CAN'T 'll", "''s it 's CA N'T 'll"),
+        ("scannot cannot Cannot, cannots", "scannot can not Can not , cannots"),
+        ('("so" said "he")', "( `` so '' said `` he '' )"),
+        ("end.. no. one.)", "end.. no. one . )"),
+        ("dogs' rock' ' x''", "dogs ' rock ' ' x''"),
+    ],
+)
+def test_treebank_marks_beside_others(spark, sentence, tokens):
+    assert spark.createDataFrame([(sentence,)], "s string").select(rules.treebank_tokens(F.col("s"))).first()[0] == tokens.split(" ")
+
+
 def test_wordpunct_and_whitespace(spark):
     assert one(spark, rules.wordpunct_tokens, "été self-made don't") == ["été", "self", "-", "made", "don", "'", "t"]
     assert one(spark, rules.whitespace_tokens, "a b\tc  d\n") == ["a", "b", "c", "d"]
