@@ -128,3 +128,16 @@ def test_splits_are_disjoint_and_seeded(spark, sf001):
     a = sorted(r.review_id for r in classify.seeded_sample(splits, {"train": 50, "test": 20}).collect())
     b = sorted(r.review_id for r in classify.seeded_sample(splits.repartition(3), {"train": 50, "test": 20}).collect())
     assert a == b and len(a) == 70
+
+
+def test_padding_works_out_its_input_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<int>")
+    def ids(n):
+        calls.add(1)
+        return [101] * (n % 7 + 2)
+
+    enc = spark.range(200).repartition(4).select(F.col("id").alias("review_id"), ids("id").alias("input_ids")).withColumn("attention_mask", F.transform("input_ids", lambda _: F.lit(1)))
+    assert len(encoding.pad_batches(enc).collect()) == 200
+    assert calls.value == 200

@@ -126,7 +126,8 @@ def pad_batches(encoded: DataFrame, batch_size: int = 8, order_col: str = "revie
     With ``within``, no batch mixes values of that column, each value has its
     own batches from 0, and at most one of them is not full.
     """
-    rows = encoded.where(F.col("input_ids").isNotNull())
+    # stored first: the filter and the sort, which reads its input twice, would each encode again
+    rows = checkpointed(encoded).where(F.col("input_ids").isNotNull())
     if within:
         indexed = rank_within_groups(rows, within, [F.col(order_col)], "_i").withColumn("_i", F.col("_i") - 1)
     else:
