@@ -1,8 +1,15 @@
 """How work is dealt to tasks; all rows are made up for the test."""
 
 from vellum.config import for_fitting
+from vellum.plans import annotation
 
 
 def test_a_fit_has_one_partition_per_core_at_most(spark):
     rows = for_fitting(spark.range(0, 1000, 1, 50))
     assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and rows.count() == 1000
+
+
+def test_tagged_tokens_need_no_join(spark, sf0001):
+    tokens = annotation.tagged_word_tokens(spark, sf0001)
+    assert "Join" not in tokens._jdf.queryExecution().executedPlan().toString()
+    assert tokens.where("(tag is null) = (lang <=> 'en')").count() == 0
