@@ -1,7 +1,19 @@
 """How work is dealt to tasks; all rows are made up for the test."""
 
+from pyspark.sql import functions as F
+
 from vellum.config import for_fitting
 from vellum.plans import annotation
+from vellum.sources import corpus
+
+
+def test_tasks_follow_the_length_of_the_texts(spark, monkeypatch):
+    docs = spark.range(100).select(F.col("id").alias("passage_id"), F.repeat(F.lit("word "), 100).alias("text"))
+    monkeypatch.setattr(corpus, "TEXT_BYTES_PER_TASK", 1000)
+    for key in ("passage_id", None):
+        assert corpus.spread(docs, key).rdd.getNumPartitions() == 50
+    monkeypatch.undo()
+    assert corpus.spread(docs, "passage_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_a_fit_has_one_partition_per_core_at_most(spark):
