@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from vellum.config import for_fitting
+from vellum.operators import classify
 from vellum.plans import annotation
 from vellum.sources import corpus
 
@@ -21,6 +22,20 @@ def test_a_fit_has_one_partition_per_core_at_most(spark):
     assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and rows.count() == 1000
 
 
+def test_reviews_are_cleaned_in_one_row(spark):
+    texts = ["The cats and THE mice ran. Dogs, too!", "", None, "the and", "Œuvres 3 naïve boxes - boxes", "a" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "review_id long, text string")
+    stops = spark.createDataFrame([("en", "the"), ("en", "and"), ("fr", "cats"), ("en", "boxen")], "lang string, word string")
+    lexicon = spark.createDataFrame([("cat", "n"), ("mouse", "n"), ("dog", "n"), ("box", "n")], "lemma string, pos string")
+    exceptions = spark.createDataFrame([("mice", "mouse", "n")], "form string, lemma string, pos string")
+    rows = classify.clean_text(docs, ["mr."], stops, lexicon, exceptions)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and "Aggregate" not in plan
+    found = sorted(map(tuple, rows.collect()))
+    assert found == list(enumerate(["cat mouse ran dog too", "", None, "", "œuvres naïve box box", "a" * 300]))
+    assert sorted(map(tuple, classify.clean_text(docs, ["mr."], stops, lexicon, exceptions, broadcast_rows=0).collect())) == found
+
+
 def test_tagged_tokens_need_no_join(spark, sf0001):
     tokens = annotation.tagged_word_tokens(spark, sf0001)
     assert "Join" not in tokens._jdf.queryExecution().executedPlan().toString()

@@ -12,6 +12,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
@@ -21,8 +24,9 @@ from pyspark.sql import functions as F
 
 from vellum.config import checkpointed
 from vellum.functions.columns import seeded_digest
+from vellum.functions.text import indexed
 from vellum.operators import text, wordforms
-from vellum.operators.enrich import broadcast_if_small
+from vellum.operators.enrich import fits_in_rows
 
 LABEL_NAMES = ("negative", "positive")
 
@@ -65,7 +69,23 @@ def seeded_sample(df: DataFrame, sizes: dict[str, int] | None = None, seed: int
 # ---- cleaning ------------------------------------------------------------------
 
 
-def clean_text(
+def _changed_and_joined(words: DataFrame, changes: dict[str, str | None], out: str) -> DataFrame:
+    """Join each array ``_words`` by spaces after ``changes``; a word changed to None is dropped."""
+    shared = words.sparkSession.sparkContext.broadcast(changes)
+
+    @F.arrow_udf("string")
+    def joined(arrays: pa.Array) -> pa.Array:
+        coded = arrays.flatten().dictionary_encode()  # each different word is looked up once
+        changed = pa.array([shared.value.get(w, w) for w in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
+        kept = changed.is_valid()
+        sizes = np.bincount(pc.list_parent_indices(arrays).filter(kept).to_numpy(), minlength=len(arrays))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), changed.filter(kept))
+        return pc.if_else(arrays.is_valid(), pc.binary_join(lists, " "), pa.scalar(None, pa.string()))
+
+    return words.withColumn(out, joined("_words"))
+
+
+def with_clean_text(
     docs: DataFrame,
     abbreviations,
     stop_words: DataFrame,
@@ -77,27 +97,31 @@ def clean_text(
     pos: str = "n",
     broadcast_rows: int = 5_000_000,
 ) -> DataFrame:
-    """``(id, clean_text)``: letters-only lower-cased tokens, stop words dropped,
+    """Add ``clean_text``: letters-only lower-cased tokens, stop words dropped,
     lemmatised for ``pos``, joined by single spaces.
 
-    Null text gives null; text with no token left gives ``''``.  The stop-word
-    list and the lemma lookup are resource-sized and broadcast after a size
-    check; tokens are regrouped per document, at most one document long.
-    Nothing is shuffled for that if ``docs`` is partitioned by its id.
+    Null text gives null; text with no token left gives ``''``.  The stop words and
+    the lemma lookup are resource-sized: after a size check every executor gets them
+    as one table of words to change, and a document stays one row throughout.
+    Beyond ``broadcast_rows`` they are joined to the tokens, which are regrouped by
+    ``id_col``; nothing is shuffled for the grouping if ``docs`` is partitioned by it.
     """
-    base = docs.select(id_col, text_col)
-    toks = text.alpha_token_table(base, abbreviations, id_col, text_col)
-    stops = stop_words.where(F.col("lang") == lang).select(F.col("word").alias("token")).distinct()
-    kept = toks.join(broadcast_if_small(stops, broadcast_rows), "token", "left_anti")
-    lookup = broadcast_if_small(wordforms.lemma_lookup(lexicon, exceptions, pos), broadcast_rows)
-    lem = kept.join(lookup, kept["token"] == lookup["form"], "left").select(
-        id_col, "tok_idx", F.coalesce("lemma", "token").alias("token")
-    )
-    gathered = lem.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("tok_idx", "token"))).alias("_t"))
-    joined = base.join(gathered, id_col, "left")
-    words = F.array_join(F.transform("_t", lambda x: x["token"]), " ")
-    cleaned = F.when(F.col(text_col).isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(words, F.lit("")))
-    return joined.select(id_col, cleaned.alias("clean_text"))
+    stops = stop_words.where(F.col("lang") == lang).select(F.col("word").alias("form")).distinct()
+    lemmas = wordforms.lemma_lookup(lexicon, exceptions, pos).select("form", "lemma")
+    changes = lemmas.join(stops, "form", "left_anti").unionByName(stops.withColumn("lemma", F.lit(None).cast("string")))
+    words = text.with_alpha_tokens(docs, abbreviations, text_col, "_words")
+    if fits_in_rows(changes, broadcast_rows):
+        return _changed_and_joined(words, dict(changes.toLocalIterator()), "clean_text").drop("_words")
+    tokens = words.select(id_col, indexed(F.col("_words"), "tok_idx", "form")).join(changes.withColumn("_listed", F.lit(True)), "form", "left")
+    kept = tokens.where("_listed is null or lemma is not null").select(id_col, F.struct("tok_idx", F.coalesce("lemma", "form").alias("word")).alias("_t"))
+    gathered = kept.groupBy(id_col).agg(F.array_join(F.array_sort(F.collect_list("_t"))["word"], " ").alias("_joined"))
+    cleaned = F.when(F.col(text_col).isNotNull(), F.coalesce("_joined", F.lit("")))
+    return docs.join(gathered, id_col, "left").withColumn("clean_text", cleaned).drop("_joined")
+
+
+def clean_text(docs: DataFrame, abbreviations, stop_words: DataFrame, lexicon: DataFrame, exceptions: DataFrame, id_col: str = "review_id", **options) -> DataFrame:
+    """``(id, clean_text)`` of :func:`with_clean_text`, which has the same ``options``."""
+    return with_clean_text(docs, abbreviations, stop_words, lexicon, exceptions, id_col, **options).select(id_col, "clean_text")
 
 
 # ---- training ------------------------------------------------------------------

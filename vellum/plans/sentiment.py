@@ -43,11 +43,10 @@ def label_balance_query(spark: SparkSession, base: str) -> DataFrame:
     return splits.groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def cleaned_reviews(spark: SparkSession, base: str, docs: DataFrame | None = None) -> DataFrame:
-    """``(review_id, clean_text)`` for ``docs`` (all reviews by default)."""
-    docs = reviews(spark, base, by_id=True) if docs is None else docs
-    return classify.clean_text(
-        docs,
+def _with_clean(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """Reviews with their ``clean_text``."""
+    return classify.with_clean_text(
+        rows,
         abbreviation_list(resource(spark, base, "abbreviations")),
         resource(spark, base, "stop_words"),
         resource(spark, base, "lexicon"),
@@ -55,13 +54,14 @@ def cleaned_reviews(spark: SparkSession, base: str, docs: DataFrame | None = Non
     )
 
 
-def clean_review_text_query(spark: SparkSession, base: str) -> DataFrame:
-    return cleaned_reviews(spark, base)
+def cleaned_reviews(spark: SparkSession, base: str, docs: DataFrame | None = None) -> DataFrame:
+    """``(review_id, clean_text)`` for ``docs`` (all reviews by default)."""
+    docs = reviews(spark, base, by_id=True) if docs is None else docs
+    return _with_clean(spark, base, docs).select("review_id", "clean_text")
 
 
-def _with_clean(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
-    clean = cleaned_reviews(spark, base, rows.select("review_id", "text"))
-    return rows.join(clean, "review_id")
+def clean_review_text_query(spark: SparkSession, base: str) -> DataFrame:
+    return cleaned_reviews(spark, base)
 
 
 def subword_encode_query(spark: SparkSession, base: str) -> DataFrame:
