@@ -77,17 +77,17 @@ def word_pieces(word: str, vocab: dict[str, int], unk_id: int) -> list[int]:
 
 
 def encode_text(text: str, vocab: dict[str, int], max_length: int = MAX_LENGTH, cache: dict | None = None) -> list[int]:
-    """``[CLS]`` + word-piece ids + ``[SEP]``, cut to ``max_length`` with ``[SEP]`` last."""
+    """``[CLS]`` + word-piece ids + ``[SEP]``, cut to ``max_length`` with ``[SEP]`` last.
+
+    ``cache`` keeps the pieces of each white-space separated part for further texts.
+    """
     unk, cls, sep = vocab.get(UNK, SPECIAL_IDS[UNK]), vocab.get(CLS, SPECIAL_IDS[CLS]), vocab.get(SEP, SPECIAL_IDS[SEP])
     ids = [cls]
-    for w in basic_words(text):
-        if cache is not None and w in cache:
-            pieces = cache[w]
-        else:
-            pieces = word_pieces(w, vocab, unk)
-            if cache is not None:
-                cache[w] = pieces
-        ids.extend(pieces)
+    cache = {} if cache is None else cache
+    for chunk in text.split():
+        if chunk not in cache:
+            cache[chunk] = [piece for w in basic_words(chunk) for piece in word_pieces(w, vocab, unk)]
+        ids.extend(cache[chunk])
         if len(ids) >= max_length:
             break
     ids = ids[: max_length - 1]
