@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.config import checkpointed
+from vellum.config import checkpointed, for_fitting
 from vellum.functions.columns import seeded_digest
 from vellum.functions.text import indexed
 from vellum.operators import text, wordforms
@@ -172,7 +172,7 @@ def _training_frame(train: DataFrame) -> DataFrame:
 
 def fit_classifier(train: DataFrame, settings: Settings = Settings()) -> PipelineModel:
     """Fit on rows with ``clean_text`` (null treated as empty) and ``label``."""
-    return classifier_pipeline(settings).fit(_training_frame(train))
+    return classifier_pipeline(settings).fit(for_fitting(_training_frame(train)))
 
 
 def fit_candidates(train: DataFrame, candidates: Sequence[Settings]) -> list[PipelineModel]:
@@ -191,7 +191,7 @@ def fit_candidates(train: DataFrame, candidates: Sequence[Settings]) -> list[Pip
         first = candidates[members[0]]
         stages = classifier_pipeline(first).getStages()
         featurizer = Pipeline(stages=stages[:-1]).fit(rows)
-        vectors = checkpointed(featurizer.transform(rows).select(stages[-1].getFeaturesCol(), "label"))
+        vectors = for_fitting(checkpointed(featurizer.transform(rows).select(stages[-1].getFeaturesCol(), "label")))
         for i in members:
             lr = classifier_pipeline(candidates[i]).getStages()[-1]
             models[i] = PipelineModel(stages=[*featurizer.stages, lr.fit(vectors)])

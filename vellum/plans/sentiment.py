@@ -125,9 +125,13 @@ def select_model(
     base: str,
     candidates: Sequence[classify.Settings] = classify.DEFAULT_CANDIDATES,
     path: str | None = None,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Train each candidate on train, score validation log loss, save the best."""
-    rows = training_rows(spark, base)
+    """Train each candidate on train, score validation log loss, save the best.
+
+    ``rows``, when given, are the :func:`training_rows`, which are not cleaned again then.
+    """
+    rows = training_rows(spark, base) if rows is None else rows
     train = rows.where(F.col("split") == "train")
     valid = rows.where(F.col("split") == "validation")
     losses = []
@@ -231,7 +235,7 @@ def sentiment_training_job(spark: SparkSession, base: str, out_dir: str | None =
     enc = encoding.subword_encode(rows, resource(spark, base, "subword_vocab"))
     padded = encoding.pad_batches(enc.select("review_id", "split", "label", "input_ids", "attention_mask"), within="split")
     padded.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/padded_batches")
-    select_model(spark, base, path=model_path(spark, base))
+    select_model(spark, base, path=model_path(spark, base), rows=rows)
     model = PipelineModel.load(model_path(spark, base))
     test = rows.where(F.col("split") == "test").select("review_id", "label", "clean_text")
     preds = checkpointed(classify.decode(classify.score(model, test)))
